@@ -73,3 +73,29 @@ def order_statistic_cutoffs(
     ]
     row = running.agg(*aggs).collect()[0]
     return [row[f"_c{i}"] for i in range(len(positions))]
+
+
+def count_below(df: DataFrame, value: str, out_col: str, ranges: int = 64) -> DataFrame:
+    """Add ``out_col``: the number of rows of ``df`` whose ``value`` is strictly smaller.
+
+    Rows with a NULL ``value`` get NULL and are not counted.  This is a global
+    rank without a global window: values are reduced to a histogram of distinct
+    values and range-partitioned into ``ranges`` contiguous value ranges (equal
+    values share a range); per-range totals (at most ``ranges`` rows) give each
+    range its offset, and a running count inside each range finishes the job.
+    """
+    known = df.where(F.col(value).isNotNull())
+    hist = (
+        known.groupBy(value)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .repartitionByRange(ranges, value)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    totals = hist.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_range_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = hist.join(F.broadcast(offsets), "_range").select(
+        value, (F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0))).alias(out_col)
+    )
+    return df.join(below, value, "left")
