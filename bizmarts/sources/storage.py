@@ -1,13 +1,17 @@
-"""Shared storage locations for reliable checkpoints and state tables.
+"""Shared storage locations for reliable checkpoints and streaming progress.
 
-Checkpoints go to the directory the cluster names in ``spark.checkpoint.dir``.
-When that is unset, a ``_checkpoints`` folder under the session's warehouse
-directory is used, since tables already live there and every executor can
-reach it.  Nothing is ever written to an executor's local disk.
+Lineage checkpoints go to the directory the cluster names in
+``spark.checkpoint.dir``.  When that is unset, a ``_checkpoints`` folder under
+the session's warehouse directory is used, since tables already live there and
+every executor can reach it.  Nothing is ever written to an executor's local
+disk.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -26,8 +30,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def state_location(spark: SparkSession, name: str) -> str:
-    """A folder for a streaming query's progress log (offsets and commits), by query name."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    return f"{configured.rstrip('/')}/streams/{name}"
+    """The progress log (offsets and commits) of the streaming query ``name``.
+
+    It sits in the warehouse beside the tables the query writes, so the log and
+    the tables it describes are always found together: a restart resumes
+    exactly where the written tables stand.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/_stream_progress/{name}"
+
+
+def run_name(job: str, tables_dir: str) -> str:
+    """A stable table and state name for one job over one input folder.
+
+    Rerunning a job over the same input resumes its own state and tables;
+    another input folder gets its own, so results never mix.
+    """
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    return f"{job}_{digest}"

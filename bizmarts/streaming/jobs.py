@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bizmarts.functions import rounded_percent, utc_date
+from bizmarts.functions.sql_text import exact_percent_sql
 from bizmarts.operators.latest import latest_row_per_key
 from bizmarts.operators.running import first_threshold_crossing
 from bizmarts.plans.orders import ORDER_COLUMNS
@@ -251,3 +252,47 @@ def streaming_project_spend_alerts_job(spark: SparkSession, tables_dir: str) ->
     if not spark.catalog.tableExists(alerts):
         return budget_alerts(load_table(spark, tables_dir, "expenses").limit(0), load_table(spark, tables_dir, "projects"))
     return read_merged(alerts, spark).where(F.col("alert_at").isNotNull()).drop("_version")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state of each stream
+# --------------------------------------------------------------------------
+
+STREAMING_ORDER_DEDUP_SQL = "SELECT DISTINCT order_id, customer_id, region_id, order_date, status, updated_at FROM customer_orders"
+
+STREAMING_ORDER_UPSERT_SQL = """
+SELECT order_id, customer_id, region_id, order_date, status, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, status DESC NULLS LAST,
+         region_id DESC NULLS LAST, customer_id DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
+  FROM customer_orders) WHERE rn = 1
+"""
+
+STREAMING_ORDER_STATUS_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 DAY, updated_at) AS window_start, status, CAST(COUNT(*) AS BIGINT) AS versions
+FROM customer_orders GROUP BY 1, 2
+"""
+
+STREAMING_DAILY_REGION_SALES_SQL = f"""
+WITH cur AS ({STREAMING_ORDER_UPSERT_SQL})
+SELECT c.region_id, c.order_date, CAST(SUM(i.unit_price * i.quantity) AS DECIMAL(38,2)) AS sales,
+       CAST(COUNT(*) AS BIGINT) AS lines
+FROM order_items i JOIN cur c ON c.order_id = i.order_id WHERE c.order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAMING_TASK_COMPLETION_SQL = f"""
+WITH lt AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY updated_at DESC, status DESC NULLS LAST,
+            project_id DESC NULLS LAST, assigned_to DESC NULLS LAST) AS rn FROM tasks) WHERE rn = 1),
+c AS (SELECT project_id, CAST(COUNT(*) AS BIGINT) AS total_tasks,
+             CAST(COUNT(*) FILTER (WHERE status = 'Completed') AS BIGINT) AS completed_tasks FROM lt GROUP BY 1)
+SELECT project_id, total_tasks, completed_tasks,
+       {exact_percent_sql('completed_tasks', 'total_tasks')} AS completion_percentage FROM c
+"""
+
+STREAMING_PROJECT_SPEND_ALERTS_SQL = """
+WITH c AS (SELECT DISTINCT expense_id, project_id, expense_amount, submitted_at FROM expenses
+           WHERE project_id IS NOT NULL AND expense_amount IS NOT NULL),
+r AS (SELECT c.*, p.budget, SUM(expense_amount) OVER (PARTITION BY c.project_id ORDER BY submitted_at, expense_id
+             ROWS UNBOUNDED PRECEDING) AS running FROM c JOIN projects p ON p.project_id = c.project_id WHERE p.budget > 0),
+f AS (SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY submitted_at, expense_id) AS k FROM r WHERE running > budget)
+SELECT project_id, budget, submitted_at AS alert_at, expense_id, CAST(running AS DECIMAL(28,2)) AS total_at_alert FROM f WHERE k = 1
+"""

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bizmarts.sources.schemas import TABLE_SCHEMAS
-from bizmarts.sources.storage import state_location
+from bizmarts.sources.storage import run_name, state_location
 from bizmarts.sources.tables import check_columns, table_path
 
 
@@ -39,11 +38,5 @@ def stream_table(
     return df.select(*(columns or declared.fieldNames()))
 
 
-def run_name(query: str, tables_dir: str) -> str:
-    """A stable name for one query over one input folder (for its state and tables)."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return f"{query}_{digest}"
-
-
 def progress_dir(spark: SparkSession, name: str) -> str:
     return state_location(spark, name)

@@ -14,28 +14,6 @@ from bizmarts.streaming import jobs as J
 from compare import assert_same_rows
 from conftest import sf_dir
 
-ALERTS_SQL = """
-WITH c AS (SELECT DISTINCT expense_id, project_id, expense_amount, submitted_at FROM expenses
-           WHERE project_id IS NOT NULL AND expense_amount IS NOT NULL),
-r AS (SELECT c.*, p.budget, SUM(expense_amount) OVER (PARTITION BY c.project_id ORDER BY submitted_at, expense_id
-             ROWS UNBOUNDED PRECEDING) AS running FROM c JOIN projects p ON p.project_id = c.project_id WHERE p.budget > 0),
-f AS (SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY submitted_at, expense_id) AS k FROM r WHERE running > budget)
-SELECT project_id, budget, submitted_at AS alert_at, expense_id, CAST(running AS DECIMAL(28,2)) AS total_at_alert FROM f WHERE k = 1
-"""
-
-STATUS_COUNTS_SQL = """
-SELECT time_bucket(INTERVAL 1 DAY, updated_at) AS window_start, status, CAST(COUNT(*) AS BIGINT) AS versions
-FROM customer_orders GROUP BY 1, 2
-"""
-
-DAILY_SQL = """
-WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, status DESC NULLS LAST,
-             region_id DESC NULLS LAST, customer_id DESC NULLS LAST, order_date DESC NULLS LAST) AS rn FROM customer_orders) WHERE rn = 1)
-SELECT c.region_id, c.order_date, CAST(SUM(i.unit_price * i.quantity) AS DECIMAL(38,2)) AS sales, CAST(COUNT(*) AS BIGINT) AS lines
-FROM order_items i JOIN cur c ON c.order_id = i.order_id WHERE c.order_date IS NOT NULL GROUP BY 1, 2
-"""
-
-
 def test_order_upsert_matches_current_orders(spark):
     got = J.streaming_order_upsert_job(spark, sf_dir())
     want = current_orders_model(load_table(spark, sf_dir(), "customer_orders", ORDER_COLUMNS))
@@ -43,15 +21,15 @@ def test_order_upsert_matches_current_orders(spark):
 
 
 def test_order_dedup_matches_distinct(spark, duck):
-    assert_same_rows(J.streaming_order_dedup_job(spark, sf_dir()), duck, "SELECT DISTINCT * FROM customer_orders")
+    assert_same_rows(J.streaming_order_dedup_job(spark, sf_dir()), duck, J.STREAMING_ORDER_DEDUP_SQL)
 
 
 def test_status_counts(spark, duck):
-    assert_same_rows(J.streaming_order_status_counts_job(spark, sf_dir()), duck, STATUS_COUNTS_SQL)
+    assert_same_rows(J.streaming_order_status_counts_job(spark, sf_dir()), duck, J.STREAMING_ORDER_STATUS_COUNTS_SQL)
 
 
 def test_daily_region_sales(spark, duck):
-    assert_same_rows(J.streaming_daily_region_sales_job(spark, sf_dir()), duck, DAILY_SQL)
+    assert_same_rows(J.streaming_daily_region_sales_job(spark, sf_dir()), duck, J.STREAMING_DAILY_REGION_SALES_SQL)
 
 
 def test_task_completion_matches_batch(spark):
@@ -63,7 +41,7 @@ def test_task_completion_matches_batch(spark):
 
 
 def test_spend_alerts(spark, duck):
-    assert_same_rows(J.streaming_project_spend_alerts_job(spark, sf_dir()), duck, ALERTS_SQL)
+    assert_same_rows(J.streaming_project_spend_alerts_job(spark, sf_dir()), duck, J.STREAMING_PROJECT_SPEND_ALERTS_SQL)
 
 
 def test_out_of_order_files_and_restart(spark):
@@ -80,3 +58,7 @@ def test_out_of_order_files_and_restart(spark):
     got = spark.table(name).drop("_bucket")
     want = current_orders_model(orders)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_task_completion_matches_sql(spark, duck):
+    assert_same_rows(J.streaming_task_completion_job(spark, sf_dir()), duck, J.STREAMING_TASK_COMPLETION_SQL)
