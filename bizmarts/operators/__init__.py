@@ -1,15 +1,22 @@
 """Reusable DataFrame operators the reports are assembled from."""
 
+from bizmarts.operators.hierarchy import ancestor_closure, parent_edges
 from bizmarts.operators.latest import latest_row_per_key, rows_on_latest_value, rows_on_latest_value_at
-from bizmarts.operators.ranking import top_k_per_group, sort_nulls_high, order_statistic_cutoffs
-from bizmarts.operators.sessions import gap_sessions
+from bizmarts.operators.ranking import count_below, sort_nulls_high, sort_nulls_low, top_k_per_group
+from bizmarts.operators.running import first_threshold_crossing
+from bizmarts.operators.sessions import daily_counts, gap_sessions
 
 __all__ = [
+    "ancestor_closure",
+    "parent_edges",
     "latest_row_per_key",
     "rows_on_latest_value",
     "rows_on_latest_value_at",
-    "top_k_per_group",
+    "count_below",
     "sort_nulls_high",
-    "order_statistic_cutoffs",
+    "sort_nulls_low",
+    "top_k_per_group",
+    "first_threshold_crossing",
+    "daily_counts",
     "gap_sessions",
 ]

@@ -1,15 +1,12 @@
-"""Sorting with explicit NULL order, per-group top-k, and exact rank cut-offs.
+"""Sorting with explicit NULL order, per-group top-k, and a distributed global rank.
 
 ``top_k_per_group`` is a ``row_number() <= k`` filter, which Spark executes with a
 ``WindowGroupLimit`` before the shuffle, so a hot group sends at most k rows per
 map task.
 
-``order_statistic_cutoffs`` finds exact order statistics of a column without a
-global window (a window with no partition runs in one task).  Values are reduced
-to a histogram of distinct values, the histogram is cut into ranges by
-approximate quantiles, counts per range give offsets (one row per range), and a
-running count inside each range finishes the job.  Only the requested cut-off
-values come back to the driver.
+``count_below`` is a global rank without a global window (a window with no
+partition runs in one task): values are reduced to a histogram of distinct
+values, range-partitioned, and ranked range by range.
 """
 
 from __future__ import annotations
@@ -40,41 +37,6 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
 
 
-def order_statistic_cutoffs(
-    df: DataFrame, value: str, positions: Sequence[int], ranges: int = 64
-) -> list:
-    """Return the values at 1-based ascending ``positions`` of non-NULL ``value``.
-
-    Exact.  Work is spread over ``ranges`` value ranges; each range's running
-    count is local to it, and per-range totals (``ranges`` rows) give offsets.
-    """
-    if not positions:
-        return []
-    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = hist.approxQuantile(value, [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges)) if ranges > 1 else []
-    bounds = sorted(set(float(b) for b in bounds))
-    as_double = F.col(value).cast("double")
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(as_double > F.lit(b), 1).otherwise(0)
-    hist = hist.withColumn("_range", bucket)
-    totals = hist.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_range_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_range", "_offset")
-    running = hist.join(F.broadcast(offsets), "_range").withColumn(
-        "_upto",
-        F.col("_offset") + F.sum("_n").over(Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    aggs = [
-        F.min(F.when(F.col("_upto") >= F.lit(int(p)), F.col(value))).alias(f"_c{i}")
-        for i, p in enumerate(positions)
-    ]
-    row = running.agg(*aggs).collect()[0]
-    return [row[f"_c{i}"] for i in range(len(positions))]
-
-
 def count_below(df: DataFrame, value: str, out_col: str, ranges: int = 64) -> DataFrame:
     """Add ``out_col``: the number of rows of ``df`` whose ``value`` is strictly smaller.
 

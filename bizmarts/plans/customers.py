@@ -15,6 +15,7 @@ from bizmarts.operators.sessions import daily_counts, gap_sessions
 from bizmarts.plans import lookups
 from bizmarts.plans.orders import ORDER_COLUMNS, current_orders_model
 from bizmarts.sources import load_table, publish, require_columns
+from bizmarts.sources.storage import checkpoint_root
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name"]
 
@@ -124,6 +125,10 @@ def customer_rfm_segments(orders: DataFrame, items: DataFrame, as_of: AsOf = Non
         )
         .withColumn("_neg_recency", -F.col("recency_days"))
     )
+    # One row per customer, read by three ranks and a count: checkpoint it once
+    # (to the shared checkpoint directory) instead of recomputing the order scan.
+    checkpoint_root(per_customer.sparkSession)
+    per_customer = per_customer.checkpoint()
     n = per_customer.select(F.count(F.lit(1))).scalar()
     ranked = count_below(per_customer, "_neg_recency", "_r_below")
     ranked = count_below(ranked, "frequency", "_f_below")
