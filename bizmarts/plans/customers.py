@@ -78,18 +78,24 @@ def customer_lifetime_value(
         "lifetime_value",
         "last_order_date",
     )
-    by_value = sort_nulls_high if nulls_high else sort_nulls_low
-    ordered = result.orderBy(by_value("lifetime_value", descending=True), F.col("customer_id").asc())
+    ordered = result.orderBy(*lifetime_value_order(nulls_high))
     return ordered.limit(limit) if limit is not None else ordered
 
 
+def lifetime_value_order(nulls_high: bool = True) -> list[Column]:
+    """Lifetime value descending (NULL largest by default), then customer_id."""
+    by_value = sort_nulls_high if nulls_high else sort_nulls_low
+    return [by_value("lifetime_value", descending=True), F.col("customer_id").asc()]
+
+
 def customer_lifetime_value_job(
     spark: SparkSession, tables_dir: str, limit: int | None = 100, name: str = "customer_lifetime_value"
 ) -> DataFrame:
     customers = load_table(spark, tables_dir, "customers", CUSTOMER_COLUMNS)
     orders = load_table(spark, tables_dir, "customer_orders", ["order_id", "customer_id", "order_date"])
     items = load_table(spark, tables_dir, "order_items", ["order_id", "quantity", "unit_price"])
-    return publish(customer_lifetime_value(customers, orders, items, limit=limit), name)
+    result = customer_lifetime_value(customers, orders, items, limit=limit)
+    return publish(result, name, order_by=lifetime_value_order())
 
 
 # --------------------------------------------------------------------------

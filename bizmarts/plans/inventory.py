@@ -32,7 +32,6 @@ def inventory_restock_status(products: DataFrame, suppliers: DataFrame, nulls_hi
     """
     require_columns(products, "products", PRODUCT_COLUMNS)
     require_columns(suppliers, "suppliers", ["supplier_id", "supplier_name"])
-    by_stock = sort_nulls_high if nulls_high else sort_nulls_low
     return (
         _active_supplied(products, suppliers)
         .select(
@@ -43,10 +42,16 @@ def inventory_restock_status(products: DataFrame, suppliers: DataFrame, nulls_hi
             "supplier_name",
             classify_restock(F.col("stock_quantity"), F.col("reorder_level")).alias("restock_status"),
         )
-        .orderBy(F.col("restock_status").asc(), by_stock("stock_quantity"), F.col("product_id").asc())
+        .orderBy(*restock_order(nulls_high))
     )
 
 
+def restock_order(nulls_high: bool = True) -> list:
+    """Label ascending, then stock (NULL largest by default), then product_id."""
+    by_stock = sort_nulls_high if nulls_high else sort_nulls_low
+    return [F.col("restock_status").asc(), by_stock("stock_quantity"), F.col("product_id").asc()]
+
+
 INVENTORY_RESTOCK_STATUS_SQL = """
 SELECT p.product_id, p.product_name, p.stock_quantity, p.reorder_level, s.supplier_name,
        CASE WHEN p.stock_quantity < p.reorder_level THEN 'Restock Needed' ELSE 'Sufficient Stock' END AS restock_status
@@ -160,7 +165,7 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.product_id = p.product_id)
 def inventory_restock_status_job(spark: SparkSession, tables_dir: str, name: str = "inventory_restock_status") -> DataFrame:
     products = load_table(spark, tables_dir, "products", PRODUCT_COLUMNS)
     suppliers = load_table(spark, tables_dir, "suppliers", ["supplier_id", "supplier_name"])
-    return publish(inventory_restock_status(products, suppliers), name)
+    return publish(inventory_restock_status(products, suppliers), name, order_by=restock_order())
 
 
 def supplier_restock_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:

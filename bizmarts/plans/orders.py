@@ -67,7 +67,7 @@ def order_lines_enriched(
 
 
 def current_orders_model_job(
-    spark: SparkSession, tables_dir: str, name: str = CURRENT_ORDERS_TABLE, how: str = "view"
+    spark: SparkSession, tables_dir: str, name: str = CURRENT_ORDERS_TABLE, how: str = "table"
 ) -> DataFrame:
     """Compute and publish the current-orders model under ``name``; return it read by name."""
     orders = load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS)
@@ -92,6 +92,6 @@ def enriched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_lines_enriched_job(
-    spark: SparkSession, tables_dir: str, name: str = "order_lines_enriched", how: str = "view"
+    spark: SparkSession, tables_dir: str, name: str = "order_lines_enriched", how: str = "table"
 ) -> DataFrame:
     return publish(enriched_lines(spark, tables_dir), name, how=how)

@@ -41,8 +41,13 @@ def project_budget_utilization(projects: DataFrame, expenses: DataFrame, nulls_h
         (F.col("budget") - F.col("total_expenses")).alias("remaining_budget"),
         rounded_percent(F.col("total_expenses"), F.col("budget")).alias("budget_utilization_percent"),
     )
+    return result.orderBy(*utilization_order(nulls_high))
+
+
+def utilization_order(nulls_high: bool = True) -> list:
+    """Utilization descending (NULL largest by default), then project_id."""
     by_pct = sort_nulls_high if nulls_high else sort_nulls_low
-    return result.orderBy(by_pct("budget_utilization_percent", descending=True), F.col("project_id").asc())
+    return [by_pct("budget_utilization_percent", descending=True), F.col("project_id").asc()]
 
 
 PROJECT_BUDGET_UTILIZATION_SQL = f"""
@@ -276,7 +281,7 @@ SELECT project_id, category_key, amount,
 def project_budget_utilization_job(spark: SparkSession, tables_dir: str, name: str = "project_budget_utilization") -> DataFrame:
     projects = load_table(spark, tables_dir, "projects", ["project_id", "project_name", "budget", "status"])
     expenses = load_table(spark, tables_dir, "expenses", ["project_id", "expense_amount"])
-    return publish(project_budget_utilization(projects, expenses), name)
+    return publish(project_budget_utilization(projects, expenses), name, order_by=utilization_order())
 
 
 def task_completion_by_assignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,15 +111,20 @@ def regional_category_sales(
             "shipped_orders",
             "cancelled_orders",
         )
-        .orderBy(
-            sort_nulls_high("region_name"),
-            sort_nulls_high("category_name"),
-            F.col("order_year").desc(),
-            F.col("order_quarter").desc(),
-        )
+        .orderBy(*regional_sales_order())
     )
 
 
+def regional_sales_order() -> list:
+    """Region and category ascending (NULL last), then year and quarter descending."""
+    return [
+        sort_nulls_high("region_name"),
+        sort_nulls_high("category_name"),
+        F.col("order_year").desc(),
+        F.col("order_quarter").desc(),
+    ]
+
+
 def _sales_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {
         "items": load_table(spark, tables_dir, "order_items", ["order_id", "product_id", "quantity", "unit_price"]),
@@ -133,15 +138,25 @@ def regional_category_sales_job(
     spark: SparkSession, tables_dir: str, as_of: AsOf = None, name: str = "regional_category_sales"
 ) -> DataFrame:
     orders = load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS)
-    return publish(regional_category_sales(orders, as_of=as_of, **_sales_inputs(spark, tables_dir)), name)
+    result = regional_category_sales(orders, as_of=as_of, **_sales_inputs(spark, tables_dir))
+    return publish(result, name, order_by=regional_sales_order())
 
 
 def material_category_sales_job(
-    spark: SparkSession, tables_dir: str, as_of: AsOf = None, name: str = "material_category_sales"
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: AsOf = None,
+    name: str = "material_category_sales",
+    model: str | None = None,
 ) -> DataFrame:
-    """The same report over the published current-orders model, read by name."""
-    current = published_current_orders(spark, tables_dir)
-    return publish(regional_category_sales(current, as_of=as_of, **_sales_inputs(spark, tables_dir)), name)
+    """The same report over the published current-orders model, read by name.
+
+    ``model`` names an already published model table; without it the model is
+    published first from ``tables_dir``.
+    """
+    current = spark.table(model) if model is not None else published_current_orders(spark, tables_dir)
+    result = regional_category_sales(current, as_of=as_of, **_sales_inputs(spark, tables_dir))
+    return publish(result, name, order_by=regional_sales_order())
 
 
 def _regional_sales_sql(order_source: str) -> str:

@@ -406,8 +406,14 @@ def employee_project_scorecard(
             "completion_percentage",
         )
     )
+    ordered = result.orderBy(*scorecard_order(nulls_high))
+    return ordered.limit(limit) if limit is not None else ordered
+
+
+def scorecard_order(nulls_high: bool = True) -> list:
+    """Total pay descending, last name, project start descending, then the remaining keys."""
     s = sort_nulls_high if nulls_high else sort_nulls_low
-    ordered = result.orderBy(
+    return [
         s("total_compensation", descending=True),
         s("last_name"),
         s("project_start", descending=True),
@@ -416,8 +422,7 @@ def employee_project_scorecard(
         s("project_end"),
         s("salary"),
         s("bonus"),
-    )
-    return ordered.limit(limit) if limit is not None else ordered
+    ]
 
 
 def employee_project_scorecard_sql(as_of_sql: str = "CURRENT_DATE", limit: int | None = 100) -> str:
@@ -479,7 +484,7 @@ def employee_project_scorecard_job(
         as_of=as_of,
         limit=limit,
     )
-    return publish(result, name)
+    return publish(result, name, order_by=scorecard_order())
 
 
 def _salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
