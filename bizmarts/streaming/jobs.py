@@ -8,6 +8,9 @@ progress log, so rows are neither lost nor counted twice.
 
 from __future__ import annotations
 
+import threading
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +22,7 @@ from bizmarts.operators.running import first_threshold_crossing
 from bizmarts.plans.orders import ORDER_COLUMNS
 from bizmarts.plans.workforce import TASK_COLUMNS
 from bizmarts.sources import load_table
+from bizmarts.sources.storage import checkpoint_root
 from bizmarts.sources.upsert import BUCKET, merge_latest, read_merged
 from bizmarts.streaming.sources import progress_dir, run_name, stream_table
 
@@ -115,53 +119,109 @@ def streaming_order_status_counts_job(spark: SparkSession, tables_dir: str) -> D
 # Daily sales per region from the header and line streams
 # --------------------------------------------------------------------------
 
+_DAILY_LOCK = threading.Lock()
+
+
+def daily_region_sales(current_orders: DataFrame, order_totals: DataFrame) -> DataFrame:
+    """Sales and line count per (region_id, order_date) of the current order versions."""
+    dated = current_orders.where(F.col("order_date").isNotNull()).select("order_id", "region_id", "order_date")
+    return (
+        dated.join(order_totals.select("order_id", "sales", "lines"), "order_id")
+        .groupBy("region_id", "order_date")
+        .agg(F.sum("sales").cast("decimal(38,2)").alias("sales"), F.sum("lines").cast("bigint").alias("lines"))
+    )
+
+
+def _day_keys(current_orders: DataFrame, orders: DataFrame) -> DataFrame:
+    """(region_id, order_date) of the given orders' current versions, dated ones only."""
+    return (
+        current_orders.join(orders, "order_id", "left_semi")
+        .where(F.col("order_date").isNotNull())
+        .select(F.col("region_id").alias("_k_region"), F.col("order_date").alias("_k_date"))
+    )
+
+
+def refresh_days(spark: SparkSession, name: str, keys: DataFrame) -> None:
+    """Recompute the daily figures of ``keys`` from the two state tables and merge
+    them into ``{name}_daily``; a key left without lines is stored with 0 lines."""
+    orders_table, lines_table = f"{name}_orders", f"{name}_lines"
+    if not (spark.catalog.tableExists(orders_table) and spark.catalog.tableExists(lines_table)):
+        return
+    keys = keys.distinct()
+    on_key = (F.col("region_id").eqNullSafe(F.col("_k_region"))) & (F.col("order_date") == F.col("_k_date"))
+    current = read_merged(orders_table, spark).join(keys, on_key, "left_semi")
+    figures = daily_region_sales(current, read_merged(lines_table, spark))
+    rows = keys.join(figures, on_key, "left").select(
+        F.col("_k_region").alias("region_id"),
+        F.col("_k_date").alias("order_date"),
+        "sales",
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.lit(time.time_ns()).alias("_version"),
+    )
+    merge_latest(rows, f"{name}_daily", ["region_id", "order_date"], ["_version"], buckets=16)
+
+
+def _on_headers(batch: DataFrame, name: str) -> None:
+    spark = batch.sparkSession
+    orders_table = f"{name}_orders"
+    with _DAILY_LOCK:
+        ids = batch.select("order_id").distinct()
+        old_keys = None
+        if spark.catalog.tableExists(orders_table):
+            checkpoint_root(spark)
+            # Days the orders counted under before this batch; saved before the merge rewrites them.
+            old_keys = _day_keys(read_merged(orders_table, spark), ids).checkpoint()
+        merge_latest(batch, orders_table, ["order_id"], ORDER_TIE_BREAK)
+        keys = _day_keys(read_merged(orders_table, spark), ids)
+        refresh_days(spark, name, keys if old_keys is None else keys.unionByName(old_keys))
+
+
+def _on_line_totals(batch: DataFrame, name: str) -> None:
+    spark = batch.sparkSession
+    with _DAILY_LOCK:
+        merge_latest(batch, f"{name}_lines", ["order_id"], ["lines"])
+        if spark.catalog.tableExists(f"{name}_orders"):
+            refresh_days(spark, name, _day_keys(read_merged(f"{name}_orders", spark), batch.select("order_id")))
+
+
 def start_daily_region_sales(
     spark: SparkSession, tables_dir: str, name: str, trigger: dict | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries: current order versions, and running line totals per order.
+    """Two queries keeping ``{name}_daily`` current: one per input stream.
 
     Headers merge into ``{name}_orders`` (newest version wins).  Lines are
     summed per order_id by a stateful aggregation (exactly once through the
     progress log) and the totals, which only grow in line count, merge into
-    ``{name}_lines``.  Daily figures join the two, so a late header or line
-    changes its day whenever it arrives.
+    ``{name}_lines``.  After each merge the batch's affected days are
+    recomputed from both state tables: for a header batch the days its orders
+    counted under before and after, for a line batch the days of its orders.
+    A late header or line therefore updates its day whenever it arrives.  The
+    two handlers take turns (a lock on the Spark driver), so the last refresh
+    of a day always sees both state tables as merged.
     """
     headers = stream_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS)
     lines = stream_table(spark, tables_dir, "order_items", ["order_id", "quantity", "unit_price"])
     per_order = lines.groupBy("order_id").agg(
         F.sum(F.col("unit_price") * F.col("quantity")).alias("sales"), F.count(F.lit(1)).alias("lines")
     )
-    q1 = _start(
-        headers,
-        f"{name}_h",
-        lambda batch, _id: merge_latest(batch, f"{name}_orders", ["order_id"], ORDER_TIE_BREAK),
-        trigger=trigger,
-    )
-    q2 = _start(
-        per_order,
-        f"{name}_l",
-        lambda batch, _id: merge_latest(batch, f"{name}_lines", ["order_id"], ["lines"]),
-        output_mode="update",
-        trigger=trigger,
-    )
+    q1 = _start(headers, f"{name}_h", lambda batch, _id: _on_headers(batch, name), trigger=trigger)
+    q2 = _start(per_order, f"{name}_l", lambda batch, _id: _on_line_totals(batch, name), output_mode="update", trigger=trigger)
     return q1, q2
 
 
-def daily_region_sales(current_orders: DataFrame, order_totals: DataFrame) -> DataFrame:
-    """Sales and line count per (region_id, order_date) of the current order versions."""
-    dated = current_orders.where(F.col("order_date").isNotNull()).select("order_id", "region_id", "order_date")
-    return (
-        dated.join(order_totals.select("order_id", "sales", "lines"), "order_id")
-        .groupBy("region_id", "order_date")
-        .agg(F.sum("sales").cast("decimal(38,2)").alias("sales"), F.sum("lines").cast("bigint").alias("lines"))
-    )
+def read_daily_region_sales(spark: SparkSession, name: str) -> DataFrame:
+    """The maintained daily figures (days left without lines are hidden)."""
+    return read_merged(f"{name}_daily", spark).where(F.col("lines") > 0).drop("_version")
 
 
 def streaming_daily_region_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = run_name("streaming_daily_region_sales", tables_dir)
     for q in start_daily_region_sales(spark, tables_dir, name):
         _run(q)
-    return daily_region_sales(read_merged(f"{name}_orders", spark), read_merged(f"{name}_lines", spark))
+    if not spark.catalog.tableExists(f"{name}_daily"):
+        return daily_region_sales(load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS).limit(0),
+                                  spark.createDataFrame([], "order_id bigint, sales decimal(38,2), lines bigint"))
+    return read_daily_region_sales(spark, name)
 
 
 # --------------------------------------------------------------------------

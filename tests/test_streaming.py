@@ -62,3 +62,21 @@ def test_out_of_order_files_and_restart(spark):
 
 def test_task_completion_matches_sql(spark, duck):
     assert_same_rows(J.streaming_task_completion_job(spark, sf_dir()), duck, J.STREAMING_TASK_COMPLETION_SQL)
+
+
+def test_daily_sales_follow_late_headers_and_lines(spark, duck):
+    """Lines land before their headers and headers land newest-first, over several
+    restarts; the maintained daily figures still equal the batch definition."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    orders = load_table(spark, sf_dir(), "customer_orders", ORDER_COLUMNS)
+    items = load_table(spark, sf_dir(), "order_items")
+    o_parts = orders.withColumn("_p", F.pmod(F.xxhash64("order_id", "updated_at"), F.lit(2)))
+    i_parts = items.withColumn("_p", F.pmod(F.xxhash64("order_id", "line_number"), F.lit(2)))
+    name = "daily_restart_test"
+    orders.limit(0).write.parquet(os.path.join(landing, "customer_orders.parquet"))
+    steps = [("order_items", i_parts, 0), ("customer_orders", o_parts, 1), ("order_items", i_parts, 1), ("customer_orders", o_parts, 0)]
+    for table, parts, p in steps:
+        parts.where(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(os.path.join(landing, f"{table}.parquet"))
+        for q in J.start_daily_region_sales(spark, landing, name):
+            q.awaitTermination()
+    assert_same_rows(J.read_daily_region_sales(spark, name), duck, J.STREAMING_DAILY_REGION_SALES_SQL)
