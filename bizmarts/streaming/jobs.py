@@ -228,11 +228,6 @@ def streaming_daily_region_sales_job(spark: SparkSession, tables_dir: str) -> Da
 # Task completion per project from the task change stream
 # --------------------------------------------------------------------------
 
-def start_task_completion(spark: SparkSession, tables_dir: str, target: str, name: str, trigger: dict | None = None) -> StreamingQuery:
-    stream = stream_table(spark, tables_dir, "tasks", TASK_COLUMNS)
-    return _start(stream, name, lambda batch, _id: merge_latest(batch, target, ["task_id"], ["updated_at", "status"]), trigger=trigger)
-
-
 def task_completion(task_state: DataFrame) -> DataFrame:
     """Tasks and completed ones per project of each task's latest row."""
     return (
@@ -242,10 +237,48 @@ def task_completion(task_state: DataFrame) -> DataFrame:
     )
 
 
+def _on_tasks(batch: DataFrame, state_table: str, projects_table: str) -> None:
+    """Merge task versions into the task state, then recompute the projects the
+    batch's tasks belonged to before and after, and merge those counts."""
+    spark = batch.sparkSession
+    ids = batch.select("task_id").distinct()
+    old = None
+    if spark.catalog.tableExists(state_table):
+        checkpoint_root(spark)
+        old = read_merged(state_table, spark).join(ids, "task_id", "left_semi").select("project_id").distinct().checkpoint()
+    merge_latest(batch, state_table, ["task_id"], ["updated_at", "status"])
+    state = read_merged(state_table, spark)
+    touched = state.join(ids, "task_id", "left_semi").select("project_id")
+    touched = (touched if old is None else touched.unionByName(old)).distinct()
+    counts = task_completion(state.join(touched, "project_id", "left_semi"))
+    rows = touched.join(counts, "project_id", "left").select(
+        "project_id",
+        F.coalesce(F.col("total_tasks"), F.lit(0)).alias("total_tasks"),
+        F.coalesce(F.col("completed_tasks"), F.lit(0)).alias("completed_tasks"),
+        "completion_percentage",
+        F.lit(time.time_ns()).alias("_version"),
+    )
+    merge_latest(rows, projects_table, ["project_id"], ["_version"], buckets=16)
+
+
+def start_task_completion(spark: SparkSession, tables_dir: str, name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Task versions merge into ``{name}_tasks`` (latest row per task wins) and the
+    affected projects' counts into ``{name}_projects``, batch by batch.  A task
+    moving between projects is taken off its old project in the same batch."""
+    stream = stream_table(spark, tables_dir, "tasks", TASK_COLUMNS)
+    return _start(stream, name, lambda batch, _id: _on_tasks(batch, f"{name}_tasks", f"{name}_projects"), trigger=trigger)
+
+
+def read_task_completion(spark: SparkSession, name: str) -> DataFrame:
+    return read_merged(f"{name}_projects", spark).where(F.col("total_tasks") > 0).drop("_version")
+
+
 def streaming_task_completion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = run_name("streaming_task_completion", tables_dir)
-    _run(start_task_completion(spark, tables_dir, name, name))
-    return task_completion(read_merged(name, spark))
+    _run(start_task_completion(spark, tables_dir, name))
+    if not spark.catalog.tableExists(f"{name}_projects"):
+        return task_completion(load_table(spark, tables_dir, "tasks", TASK_COLUMNS).limit(0))
+    return read_task_completion(spark, name)
 
 
 # --------------------------------------------------------------------------

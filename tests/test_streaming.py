@@ -1,6 +1,7 @@
 """Streaming jobs: final results equal the batch definitions, including after a
 restart and when rows arrive in several files out of order."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -80,3 +81,18 @@ def test_daily_sales_follow_late_headers_and_lines(spark, duck):
         for q in J.start_daily_region_sales(spark, landing, name):
             q.awaitTermination()
     assert_same_rows(J.read_daily_region_sales(spark, name), duck, J.STREAMING_DAILY_REGION_SALES_SQL)
+
+
+def test_task_moving_between_projects_counts_once(spark):
+    """A task moves from project 1 to project 2 in a later file (made-up rows)."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    folder = os.path.join(landing, "tasks.parquet")
+    schema = "task_id bigint, project_id bigint, assigned_to bigint, status string, title string, updated_at timestamp"
+    first = [(1, 1, 5, "Open", "a", dt.datetime(2024, 1, 1)), (2, 1, 5, "Completed", "b", dt.datetime(2024, 1, 1))]
+    second = [(1, 2, 5, "Completed", "a", dt.datetime(2024, 2, 1)), (2, 1, 5, "Open", "b", dt.datetime(2023, 12, 1))]
+    name = "task_move_test"
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        J.start_task_completion(spark, landing, name).awaitTermination()
+    got = sorted((r.project_id, r.total_tasks, r.completed_tasks) for r in J.read_task_completion(spark, name).collect())
+    assert got == [(1, 1, 1), (2, 1, 1)]
