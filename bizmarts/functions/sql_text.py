@@ -1,4 +1,4 @@
-"""SQL text for exact rounded ratios in DuckDB, used by the reports' reference SQL.
+"""SQL text for exact rounded ratios in DuckDB, used by the reports' DuckDB SQL.
 
 DuckDB divides decimals as doubles, so ``ROUND(a * 100.0 / b, 2)`` can differ
 from exact arithmetic.  This renders ``round(factor * n / d, digits)`` with halves

@@ -19,7 +19,7 @@ from bizmarts.sources.storage import checkpoint_root
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name"]
 
-# Reference SQL (DuckDB) for the lifetime-value report, written join-first as the
+# DuckDB SQL stating the lifetime-value report, written join-first as the
 # report is specified; the Spark plan pre-aggregates instead.
 CUSTOMER_LIFETIME_VALUE_SQL = """
 SELECT c.customer_id, c.first_name, c.last_name,

@@ -348,7 +348,7 @@ def streaming_project_spend_alerts_job(spark: SparkSession, tables_dir: str) ->
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final state of each stream
+# DuckDB SQL stating the final state of each stream
 # --------------------------------------------------------------------------
 
 STREAMING_ORDER_DEDUP_SQL = "SELECT DISTINCT order_id, customer_id, region_id, order_date, status, updated_at FROM customer_orders"

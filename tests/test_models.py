@@ -84,7 +84,7 @@ def test_overrun_risk_learns_held_out(spark):
 
 
 def _brute_force_duplicates(rows):
-    """Pairwise reference: union records sharing an email; attach email-less
+    """Pairwise version: union records sharing an email; attach email-less
     records to the single emailed person carrying the same name."""
     def norm_name(f, l):
         if f is None and l is None:
