@@ -8,7 +8,7 @@ from bizmarts.sources.tables import (
     load_tables,
     require_columns,
 )
-from bizmarts.sources.publish import publish, read_published, write_table
+from bizmarts.sources.publish import has_table, publish, read_published, table_location, write_table
 
 __all__ = [
     "TABLE_SCHEMAS",
@@ -18,7 +18,9 @@ __all__ = [
     "load_table",
     "load_tables",
     "require_columns",
+    "has_table",
     "publish",
+    "table_location",
     "read_published",
     "write_table",
 ]

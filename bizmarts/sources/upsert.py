@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizmarts.operators.latest import latest_row_per_key
+from bizmarts.sources.publish import has_table, table_location
 from bizmarts.sources.storage import checkpoint_root
 
 BUCKET = "_bucket"
@@ -26,6 +27,24 @@ def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def create_bucketed(df: DataFrame, table: str) -> None:
+    """Create ``table`` from ``df`` partitioned by its bucket column, in its warehouse folder."""
+    location = table_location(df.sparkSession, table)
+    df.write.mode("overwrite").format("parquet").partitionBy(BUCKET).option("path", location).saveAsTable(table)
+
+
+def overwrite_buckets(df: DataFrame, table: str) -> None:
+    """Replace only the buckets present in ``df`` (dynamic partition overwrite)."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def merge_latest(
     batch: DataFrame,
     table: str,
@@ -38,17 +57,19 @@ def merge_latest(
     spark = batch.sparkSession
     columns = batch.columns
     incoming = _bucketed(latest_row_per_key(batch, keys, order_by), keys, buckets)
-    if not spark.catalog.tableExists(table):
-        incoming.write.format("parquet").partitionBy(BUCKET).saveAsTable(table)
+    if not has_table(spark, table):
+        create_bucketed(incoming, table)
         return
     checkpoint_root(spark)
     touched = incoming.select(BUCKET).distinct()
     existing = spark.table(table).join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
     merged = latest_row_per_key(existing.unionByName(incoming), [*keys, BUCKET], order_by).select(*columns, BUCKET)
-    merged.checkpoint().write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    overwrite_buckets(merged.checkpoint(), table)
 
 
 def read_merged(table: DataFrame | str, spark=None) -> DataFrame:
     """The merged table without its bucket column."""
-    df = spark.table(table) if isinstance(table, str) else table
-    return df.drop(BUCKET)
+    if isinstance(table, str):
+        has_table(spark, table)
+        table = spark.table(table)
+    return table.drop(BUCKET)

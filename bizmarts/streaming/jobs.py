@@ -23,7 +23,8 @@ from bizmarts.plans.orders import ORDER_COLUMNS
 from bizmarts.plans.workforce import TASK_COLUMNS
 from bizmarts.sources import load_table
 from bizmarts.sources.storage import checkpoint_root
-from bizmarts.sources.upsert import BUCKET, merge_latest, read_merged
+from bizmarts.sources.publish import has_table
+from bizmarts.sources.upsert import BUCKET, create_bucketed, merge_latest, read_merged
 from bizmarts.streaming.sources import progress_dir, run_name, stream_table
 
 ORDER_TIE_BREAK = ["updated_at", "status", "region_id", "customer_id", "order_date"]
@@ -53,8 +54,8 @@ def append_new_distinct(batch: DataFrame, target: str, buckets: int = 64) -> Non
     spark = batch.sparkSession
     columns = batch.columns
     rows = batch.distinct().withColumn(BUCKET, F.pmod(F.xxhash64(columns[0]), F.lit(buckets)).cast("int"))
-    if not spark.catalog.tableExists(target):
-        rows.write.format("parquet").partitionBy(BUCKET).saveAsTable(target)
+    if not has_table(spark, target):
+        create_bucketed(rows, target)
         return
     seen = spark.table(target).join(rows.select(BUCKET).distinct(), BUCKET, "left_semi")
     on = [rows[c].eqNullSafe(seen[c]) for c in columns + [BUCKET]]
@@ -145,7 +146,7 @@ def refresh_days(spark: SparkSession, name: str, keys: DataFrame) -> None:
     """Recompute the daily figures of ``keys`` from the two state tables and merge
     them into ``{name}_daily``; a key left without lines is stored with 0 lines."""
     orders_table, lines_table = f"{name}_orders", f"{name}_lines"
-    if not (spark.catalog.tableExists(orders_table) and spark.catalog.tableExists(lines_table)):
+    if not (has_table(spark, orders_table) and has_table(spark, lines_table)):
         return
     keys = keys.distinct()
     on_key = (F.col("region_id").eqNullSafe(F.col("_k_region"))) & (F.col("order_date") == F.col("_k_date"))
@@ -167,7 +168,7 @@ def _on_headers(batch: DataFrame, name: str) -> None:
     with _DAILY_LOCK:
         ids = batch.select("order_id").distinct()
         old_keys = None
-        if spark.catalog.tableExists(orders_table):
+        if has_table(spark, orders_table):
             checkpoint_root(spark)
             # Days the orders counted under before this batch; saved before the merge rewrites them.
             old_keys = _day_keys(read_merged(orders_table, spark), ids).checkpoint()
@@ -180,7 +181,7 @@ def _on_line_totals(batch: DataFrame, name: str) -> None:
     spark = batch.sparkSession
     with _DAILY_LOCK:
         merge_latest(batch, f"{name}_lines", ["order_id"], ["lines"])
-        if spark.catalog.tableExists(f"{name}_orders"):
+        if has_table(spark, f"{name}_orders"):
             refresh_days(spark, name, _day_keys(read_merged(f"{name}_orders", spark), batch.select("order_id")))
 
 
@@ -218,7 +219,7 @@ def streaming_daily_region_sales_job(spark: SparkSession, tables_dir: str) -> Da
     name = run_name("streaming_daily_region_sales", tables_dir)
     for q in start_daily_region_sales(spark, tables_dir, name):
         _run(q)
-    if not spark.catalog.tableExists(f"{name}_daily"):
+    if not has_table(spark, f"{name}_daily"):
         return daily_region_sales(load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS).limit(0),
                                   spark.createDataFrame([], "order_id bigint, sales decimal(38,2), lines bigint"))
     return read_daily_region_sales(spark, name)
@@ -243,7 +244,7 @@ def _on_tasks(batch: DataFrame, state_table: str, projects_table: str) -> None:
     spark = batch.sparkSession
     ids = batch.select("task_id").distinct()
     old = None
-    if spark.catalog.tableExists(state_table):
+    if has_table(spark, state_table):
         checkpoint_root(spark)
         old = read_merged(state_table, spark).join(ids, "task_id", "left_semi").select("project_id").distinct().checkpoint()
     merge_latest(batch, state_table, ["task_id"], ["updated_at", "status"])
@@ -276,7 +277,7 @@ def read_task_completion(spark: SparkSession, name: str) -> DataFrame:
 def streaming_task_completion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = run_name("streaming_task_completion", tables_dir)
     _run(start_task_completion(spark, tables_dir, name))
-    if not spark.catalog.tableExists(f"{name}_projects"):
+    if not has_table(spark, f"{name}_projects"):
         return task_completion(load_table(spark, tables_dir, "tasks", TASK_COLUMNS).limit(0))
     return read_task_completion(spark, name)
 
@@ -342,7 +343,7 @@ def streaming_project_spend_alerts_job(spark: SparkSession, tables_dir: str) ->
     name = run_name("streaming_project_spend_alerts", tables_dir)
     _run(start_project_spend_alerts(spark, tables_dir, name))
     alerts = f"{name}_alerts"
-    if not spark.catalog.tableExists(alerts):
+    if not has_table(spark, alerts):
         return budget_alerts(load_table(spark, tables_dir, "expenses").limit(0), load_table(spark, tables_dir, "projects"))
     return read_merged(alerts, spark).where(F.col("alert_at").isNotNull()).drop("_version")
 
