@@ -315,7 +315,8 @@ def budget_alerts(claims: DataFrame, projects: DataFrame) -> DataFrame:
 
 def refresh_alerts(batch: DataFrame, batch_id: int, claims_table: str, alerts_table: str, projects: DataFrame) -> None:
     """Store the batch's new claims (one per expense_id), then recompute the alert
-    of every project the batch touched and merge it into the alerts table.
+    of every project the batch touched whose alert can change, and merge it
+    into the alerts table.
 
     Recomputed rows carry the batch id and the newest batch wins, so a late
     claim that moves a project's first crossing replaces the earlier alert; a
@@ -324,7 +325,17 @@ def refresh_alerts(batch: DataFrame, batch_id: int, claims_table: str, alerts_ta
     """
     spark = batch.sparkSession
     merge_latest(batch, claims_table, ["expense_id"], ["submitted_at"])
-    touched = batch.select("project_id").where(F.col("project_id").isNotNull()).distinct()
+    usable = batch.where(F.col("project_id").isNotNull() & F.col("expense_amount").isNotNull())
+    earliest = usable.groupBy("project_id").agg(F.min(F.struct("submitted_at", "expense_id")).alias("_first_new"))
+    if has_table(spark, alerts_table):
+        # A project that already alerted keeps its alert unless a claim ordered before it arrives.
+        stored = read_merged(alerts_table, spark).where(F.col("alert_at").isNotNull()).select(
+            "project_id", F.struct(F.col("alert_at").alias("submitted_at"), "expense_id").alias("_alert")
+        )
+        earliest = earliest.join(stored, "project_id", "left").where(
+            F.col("_alert").isNull() | (F.col("_first_new") < F.col("_alert"))
+        )
+    touched = earliest.select("project_id")
     claims = read_merged(claims_table, spark).join(touched, "project_id", "left_semi")
     alerts = budget_alerts(claims, projects.join(touched, "project_id", "left_semi"))
     versioned = touched.join(alerts, "project_id", "left").withColumn("_version", F.lit(batch_id).cast("bigint"))

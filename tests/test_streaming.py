@@ -96,3 +96,30 @@ def test_task_moving_between_projects_counts_once(spark):
         J.start_task_completion(spark, landing, name).awaitTermination()
     got = sorted((r.project_id, r.total_tasks, r.completed_tasks) for r in J.read_task_completion(spark, name).collect())
     assert got == [(1, 1, 1), (2, 1, 1)]
+
+
+def test_spend_alert_moves_when_an_earlier_claim_arrives_late(spark):
+    """Made-up claims for one project with budget 100, landing in three files."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame([(1, 100.0)], "project_id bigint, budget double").select(
+        "project_id", F.col("budget").cast("decimal(18,2)").alias("budget")
+    ).write.parquet(os.path.join(landing, "projects.parquet"))
+    schema = "expense_id bigint, project_id bigint, expense_amount decimal(18,2), expense_date date, category string, description string, submitted_at timestamp"
+    t = lambda h: dt.datetime(2024, 1, 1, h)
+    files = [
+        [(2, 1, 60, None, "x", "d", t(2)), (3, 1, 60, None, "x", "d", t(3))],
+        [(4, 1, 10, None, "x", "d", t(4))],
+        [(1, 1, 50, None, "x", "d", t(1))],
+    ]
+    name = "alert_late_test"
+    seen = []
+    for rows in files:
+        df = spark.createDataFrame([(a, b, float(c), d, e, f, g) for a, b, c, d, e, f, g in rows],
+                                   schema.replace("decimal(18,2)", "double"))
+        df.withColumn("expense_amount", F.col("expense_amount").cast("decimal(18,2)")).coalesce(1).write.mode("append").parquet(
+            os.path.join(landing, "expenses.parquet")
+        )
+        J.start_project_spend_alerts(spark, landing, name).awaitTermination()
+        r = J.read_merged(f"{name}_alerts", spark).where(F.col("alert_at").isNotNull()).collect()
+        seen.append((r[0].expense_id, float(r[0].total_at_alert)))
+    assert seen == [(3, 120.0), (3, 120.0), (2, 110.0)]
