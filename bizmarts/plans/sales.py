@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizmarts.functions import month_start, quarter_start, round_ratio, rounded_percent, years_back_start
+from bizmarts.functions import month_start, round_ratio, rounded_percent, years_back_start
 from bizmarts.functions.dates import AsOf
 from bizmarts.functions.sql_text import (
     CURRENT_ORDERS_SQL,
@@ -20,7 +20,6 @@ from bizmarts.functions.sql_text import (
 from bizmarts.operators.ranking import sort_nulls_high, top_k_per_group
 from bizmarts.plans import lookups
 from bizmarts.plans.orders import (
-    ITEM_COLUMNS,
     ORDER_COLUMNS,
     current_orders_model,
     enriched_lines,

@@ -48,3 +48,11 @@ def run_name(job: str, tables_dir: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
     return f"{job}_{digest}"
+
+
+def path_is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path) and fs.getFileStatus(path).isFile())

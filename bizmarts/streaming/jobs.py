@@ -17,15 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bizmarts.functions import rounded_percent, utc_date
 from bizmarts.functions.sql_text import exact_percent_sql
-from bizmarts.operators.latest import latest_row_per_key
 from bizmarts.operators.running import first_threshold_crossing
 from bizmarts.plans.orders import ORDER_COLUMNS
 from bizmarts.plans.workforce import TASK_COLUMNS
 from bizmarts.sources import load_table
-from bizmarts.sources.storage import checkpoint_root
+from bizmarts.sources.storage import checkpoint_root, run_name
 from bizmarts.sources.publish import has_table
 from bizmarts.sources.upsert import BUCKET, create_bucketed, merge_latest, read_merged
-from bizmarts.streaming.sources import progress_dir, run_name, stream_table
+from bizmarts.streaming.sources import progress_dir, stream_table
 
 ORDER_TIE_BREAK = ["updated_at", "status", "region_id", "customer_id", "order_date"]
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bizmarts.sources.schemas import TABLE_SCHEMAS
-from bizmarts.sources.storage import run_name, state_location
+from bizmarts.sources.storage import path_is_file, state_location
 from bizmarts.sources.tables import check_columns, table_path
 
 
@@ -30,9 +28,10 @@ def stream_table(
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        df = reader.parquet(os.path.dirname(path))
+    if path_is_file(spark, path):
+        folder, _, file_name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", file_name)
+        df = reader.parquet(folder)
     else:
         df = reader.parquet(path)
     return df.select(*(columns or declared.fieldNames()))

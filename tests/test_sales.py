@@ -1,6 +1,5 @@
 import pytest
 
-from bizmarts.plans import orders as O
 from bizmarts.plans import sales as S
 from compare import assert_same_rows
 from conftest import sf_dir
