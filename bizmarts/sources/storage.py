@@ -46,7 +46,8 @@ def run_name(job: str, tables_dir: str) -> str:
     Rerunning a job over the same input resumes its own state and tables;
     another input folder gets its own, so results never mix.
     """
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    where = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:10]
     return f"{job}_{digest}"
 
 
