@@ -12,20 +12,48 @@ from bizmarts.functions.text import fold_accents
 from bizmarts.plans import models as M
 
 
+def _brute_force_forecast(first_index, ys, last_index, horizon, season_length):
+    """Least squares on (period index, value), plus mean residual per season position."""
+    t = np.arange(first_index, first_index + len(ys))
+    if len(ys) > 1:
+        slope, intercept = np.polyfit(t, ys, 1)
+        trend = lambda x: intercept + slope * x
+    else:
+        trend = lambda x: float(ys[0])
+    adjust = {}
+    if season_length and len(ys) >= 2 * season_length:
+        for p in range(season_length):
+            r = [y - trend(x) for x, y in zip(t, ys) if x % season_length == p]
+            adjust[p] = sum(r) / len(r)
+    return {
+        step: max(0.0, trend(last_index + step) + adjust.get((last_index + step) % (season_length or 1), 0.0))
+        for step in range(1, horizon + 1)
+    }
+
+
 def test_trend_forecast_matches_least_squares(spark):
     rows = [("a", dt.date(2024, m, 1), float(v)) for m, v in [(1, 10), (2, 14), (4, 9), (5, 30)]]
-    rows += [("b", dt.date(2024, 3, 1), 5.0), ("b", dt.date(2024, 5, 1), 7.0)]
+    rows += [(None, dt.date(2024, 3, 1), 5.0), (None, dt.date(2024, 5, 1), 7.0)]
     hist = spark.createDataFrame(rows, "g string, month date, units double")
     got = {(r.g, r.step): r.forecast for r in M.trend_forecast(hist, ["g"], "month", "units", 2, 1).collect()}
-    # Brute force: series from each group's first month to the overall last month, gaps as 0.
-    series = {"a": [10, 14, 0, 9, 30], "b": [5, 0, 7]}
-    first = {"a": 1, "b": 3}
-    for g, ys in series.items():
-        t = np.arange(first[g], first[g] + len(ys))
-        slope, intercept = np.polyfit(t, ys, 1)
+    # Series run from each group's first month to the overall last month, gaps as 0.
+    last = (2024 - 1970) * 12 + 4
+    for g, first, ys in [("a", last - 4, [10, 14, 0, 9, 30]), (None, last - 2, [5, 0, 7])]:
+        want = _brute_force_forecast(first, ys, last, 2, None)
         for step in (1, 2):
-            want = max(0.0, intercept + slope * (5 + step))
-            assert abs(got[(g, step)] - want) < 1e-6
+            assert abs(got[(g, step)] - want[step]) < 1e-6
+
+
+def test_seasonal_forecast_matches_brute_force(spark):
+    season = [30.0, -10.0, 5.0, -25.0]
+    quarters = [dt.date(2021 + i // 4, 3 * (i % 4) + 1, 1) for i in range(10)]
+    values = [100 + 8 * i + season[i % 4] + (3 if i == 6 else 0) for i in range(10)]
+    hist = spark.createDataFrame([("s", q, v) for q, v in zip(quarters, values)], "g string, quarter date, sales double")
+    got = {r.step: r.forecast for r in M.trend_forecast(hist, ["g"], "quarter", "sales", 4, 3, season_length=4).collect()}
+    first = (2021 - 1970) * 4
+    want = _brute_force_forecast(first, values, first + 9, 4, 4)
+    for step in range(1, 5):
+        assert abs(got[step] - want[step]) < 1e-6
 
 
 def test_spend_clusters_separate_obvious_segments(spark):
