@@ -94,3 +94,14 @@ def test_remaining_plus_expenses_is_budget(spark):
     both = df.where(F.col("remaining_budget").isNotNull())
     assert both.count() > 0
     assert both.where(F.col("remaining_budget") + F.col("total_expenses") != F.col("budget")).count() == 0
+
+
+def test_latest_rows_and_top_k_limit_before_the_shuffle(spark):
+    from bizmarts.operators import rows_on_latest_value, top_k_per_group
+
+    salaries = load_table(spark, sf_dir(), "salaries")
+    latest = plan_text(rows_on_latest_value(salaries, ["employee_id"], "effective_date"))
+    assert "WindowGroupLimit" in latest
+    items = load_table(spark, sf_dir(), "order_items").groupBy("product_id", "order_id").count()
+    top = plan_text(top_k_per_group(items, ["product_id"], [F.col("count").desc(), F.col("order_id")], 5, "k"))
+    assert "WindowGroupLimit" in top
