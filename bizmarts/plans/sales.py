@@ -524,6 +524,37 @@ SELECT status, orders, {exact_percent_sql('orders', 'SUM(orders) OVER ()')} AS p
 """
 
 
+FUNNEL_STATUSES = ("Pending", "Shipped", "Delivered", "Cancelled", "Returned")
+
+
+def order_fulfilment_funnel(orders: DataFrame) -> DataFrame:
+    """Per month of each order's current order date: orders, and how many were
+    ever recorded with each status (exact values) in any of their versions.
+
+    One aggregation per order_id gives both the current version (struct max)
+    and the status flags, combined map-side; the months are then counted.
+    """
+    per_order = orders.select(*ORDER_COLUMNS).groupBy("order_id").agg(
+        F.max(F.struct("updated_at", "status", "region_id", "customer_id", "order_date")).alias("_cur"),
+        *[F.max(F.col("status") == status).alias(f"_{status.lower()}") for status in FUNNEL_STATUSES],
+    )
+    dated = per_order.where(F.col("_cur.order_date").isNotNull())
+    return dated.groupBy(month_start(F.col("_cur.order_date")).alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.count_if(F.col(f"_{status.lower()}")).alias(f"ever_{status.lower()}") for status in FUNNEL_STATUSES],
+    )
+
+
+ORDER_FULFILMENT_FUNNEL_SQL = f"""
+WITH cur AS {CURRENT_ORDERS_SQL},
+f AS (SELECT order_id, {", ".join(f"bool_or(status = '{st}') AS f_{st.lower()}" for st in FUNNEL_STATUSES)}
+      FROM customer_orders GROUP BY 1)
+SELECT CAST(date_trunc('month', cur.order_date) AS DATE) AS order_month, CAST(COUNT(*) AS BIGINT) AS orders,
+       {", ".join(f"CAST(COUNT(*) FILTER (WHERE f_{st.lower()}) AS BIGINT) AS ever_{st.lower()}" for st in FUNNEL_STATUSES)}
+FROM cur JOIN f USING (order_id) WHERE cur.order_date IS NOT NULL GROUP BY 1
+"""
+
+
 def order_ship_latency(orders: DataFrame) -> DataFrame:
     """Hours from order-date midnight (UTC) to the first shipped/delivered record,
     per region and order month, for orders whose current status is shipped or delivered."""
@@ -596,5 +627,9 @@ def order_status_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFram
     return order_status_breakdown(load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS))
 
 
+def order_fulfilment_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_fulfilment_funnel(load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS))
+
+
 def order_ship_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_ship_latency(load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS))

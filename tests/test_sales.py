@@ -17,6 +17,7 @@ CASES = [
     ("category_price_statistics", S.category_price_statistics_job, S.CATEGORY_PRICE_STATISTICS_SQL, False),
     ("order_status_breakdown", S.order_status_breakdown_job, S.ORDER_STATUS_BREAKDOWN_SQL, False),
     ("order_ship_latency", S.order_ship_latency_job, S.ORDER_SHIP_LATENCY_SQL, False),
+    ("order_fulfilment_funnel", S.order_fulfilment_funnel_job, S.ORDER_FULFILMENT_FUNNEL_SQL, False),
 ]
 
 
