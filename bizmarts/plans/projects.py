@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizmarts.functions import month_start, rounded_percent, utc_date
+from bizmarts.functions import month_start, round_ratio, rounded_percent, utc_date
 from bizmarts.functions.dates import AsOf, as_of_column
-from bizmarts.functions.sql_text import exact_percent_sql
+from bizmarts.functions.sql_text import exact_percent_sql, exact_round_ratio_sql
 from bizmarts.functions.text import strip_lower
 from bizmarts.operators.ranking import sort_nulls_high, sort_nulls_low
 from bizmarts.plans.workforce import LATEST_TASK_STATE_SQL, TASK_COLUMNS, latest_task_state
@@ -274,6 +274,69 @@ SELECT project_id, category_key, amount,
 """
 
 
+def project_spend_projection(projects: DataFrame, expenses: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """End-of-schedule spend projected at each running active project's pace so far.
+
+    Projects with status exactly 'Active', dates with end after start, a
+    positive budget and a start on or before ``as_of``.  ``spent_to_date`` sums
+    expenses dated on or before ``as_of`` (0 without any); the pace is spend per
+    elapsed day up to ``as_of`` or the end date, whichever is first;
+    ``projected_total`` = spent_to_date * schedule days / elapsed days, rounded
+    half away from zero to 2 places (NULL on the start day itself).
+    """
+    as_of_col = as_of_column(as_of)
+    running = projects.where(
+        (F.col("status") == "Active")
+        & (F.col("end_date") > F.col("start_date"))
+        & (F.col("budget") > 0)
+        & (F.col("start_date") <= as_of_col)
+    ).select("project_id", "project_name", "budget", "start_date", "end_date")
+    spent = (
+        expenses.where(F.col("expense_date") <= as_of_col)
+        .groupBy("project_id")
+        .agg(F.sum("expense_amount").alias("_spent"))
+    )
+    elapsed = F.datediff(F.least(as_of_col, F.col("end_date")), F.col("start_date"))
+    schedule = F.datediff(F.col("end_date"), F.col("start_date"))
+    joined = running.join(spent, "project_id", "left").select(
+        "project_id",
+        "project_name",
+        "budget",
+        F.coalesce(F.col("_spent"), F.lit(0)).cast("decimal(28,2)").alias("spent_to_date"),
+        elapsed.alias("elapsed_days"),
+        schedule.alias("schedule_days"),
+    )
+    projected = round_ratio(F.col("spent_to_date") * F.col("schedule_days"), F.col("elapsed_days"))
+    return joined.withColumn("projected_total", projected).select(
+        "project_id",
+        "project_name",
+        "budget",
+        "spent_to_date",
+        "elapsed_days",
+        "schedule_days",
+        "projected_total",
+        (F.col("projected_total") - F.col("budget")).alias("projected_overrun"),
+        rounded_percent(F.col("projected_total"), F.col("budget")).alias("projected_percent"),
+    )
+
+
+def project_spend_projection_sql(as_of_sql: str = "CURRENT_DATE") -> str:
+    return f"""
+WITH r AS (SELECT project_id, project_name, budget, start_date, end_date FROM projects
+           WHERE status = 'Active' AND end_date > start_date AND budget > 0 AND start_date <= {as_of_sql}),
+s AS (SELECT project_id, SUM(expense_amount) AS spent FROM expenses WHERE expense_date <= {as_of_sql} GROUP BY 1),
+j AS (SELECT r.project_id, r.project_name, r.budget, CAST(coalesce(s.spent, 0) AS DECIMAL(28,2)) AS spent_to_date,
+             CAST(date_diff('day', r.start_date, least({as_of_sql}, r.end_date)) AS INTEGER) AS elapsed_days,
+             CAST(date_diff('day', r.start_date, r.end_date) AS INTEGER) AS schedule_days
+      FROM r LEFT JOIN s USING (project_id)),
+p AS (SELECT *, {exact_round_ratio_sql('spent_to_date * schedule_days', 'elapsed_days')} AS projected_total FROM j)
+SELECT *, projected_total - budget AS projected_overrun, {exact_percent_sql('projected_total', 'budget')} AS projected_percent FROM p
+"""
+
+
+PROJECT_SPEND_PROJECTION_SQL = project_spend_projection_sql()
+
+
 # --------------------------------------------------------------------------
 # Jobs over the raw tables
 # --------------------------------------------------------------------------
@@ -324,3 +387,9 @@ def expense_late_submissions_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def expense_category_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expense_category_mix(load_table(spark, tables_dir, "expenses", ["project_id", "expense_amount", "category"]))
+
+
+def project_spend_projection_job(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    projects = load_table(spark, tables_dir, "projects", ["project_id", "project_name", "budget", "start_date", "end_date", "status"])
+    expenses = load_table(spark, tables_dir, "expenses", ["project_id", "expense_amount", "expense_date"])
+    return project_spend_projection(projects, expenses, as_of)

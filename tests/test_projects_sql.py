@@ -14,6 +14,7 @@ CASES = [
     ("budget_overrun_projects", P.budget_overrun_projects_job, P.BUDGET_OVERRUN_PROJECTS_SQL, False),
     ("expense_late_submissions", P.expense_late_submissions_job, P.EXPENSE_LATE_SUBMISSIONS_SQL, False),
     ("expense_category_mix", P.expense_category_mix_job, P.EXPENSE_CATEGORY_MIX_SQL, False),
+    ("project_spend_projection", P.project_spend_projection_job, P.PROJECT_SPEND_PROJECTION_SQL, False),
 ]
 
 
