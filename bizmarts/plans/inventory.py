@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizmarts.functions import classify_restock, rounded_percent
-from bizmarts.functions.sql_text import ORDER_LINES_ENRICHED_SQL, exact_percent_sql
+from bizmarts.functions import classify_restock, rounded_percent, utc_date
+from bizmarts.functions.sql_text import CURRENT_ORDERS_SQL, ORDER_LINES_ENRICHED_SQL, exact_percent_sql
 from bizmarts.operators.ranking import sort_nulls_high, sort_nulls_low
-from bizmarts.plans.orders import enriched_lines
+from bizmarts.plans.orders import ORDER_COLUMNS, current_orders_model, enriched_lines
 from bizmarts.sources import load_table, publish, require_columns
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "stock_quantity", "reorder_level", "supplier_id", "active"]
@@ -162,6 +162,53 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.product_id = p.product_id)
 """
 
 
+def supplier_lead_time(orders: DataFrame, items: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Days from order date to the first shipped or delivered record, per supplier.
+
+    Orders count when their current version is 'Shipped' or 'Delivered' and
+    dated; the lead time is the UTC day of their earliest 'Shipped' or
+    'Delivered' version minus the order date.  An order counts once per
+    supplier whose products are on its lines.  Lead times are computed per
+    order before the supplier join, so a supplier of many orders aggregates
+    one row per order.
+    """
+    done = F.col("status").isin("Shipped", "Delivered")
+    current = current_orders_model(orders).where(done & F.col("order_date").isNotNull()).select("order_id", "order_date")
+    first_done = orders.where(done).groupBy("order_id").agg(F.min("updated_at").alias("_first_done"))
+    leads = current.join(first_done, "order_id").select(
+        "order_id", F.datediff(utc_date(F.col("_first_done")), F.col("order_date")).alias("_lead")
+    )
+    pairs = (
+        items.select("order_id", "product_id")
+        .join(products.select("product_id", "supplier_id").where(F.col("supplier_id").isNotNull()), "product_id")
+        .select("order_id", "supplier_id")
+        .distinct()
+    )
+    return (
+        pairs.join(leads, "order_id")
+        .groupBy("supplier_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg("_lead").alias("avg_lead_days"),
+            F.max("_lead").cast("int").alias("max_lead_days"),
+        )
+        .join(suppliers.select("supplier_id", "supplier_name"), "supplier_id")
+        .select("supplier_id", "supplier_name", "orders", "avg_lead_days", "max_lead_days")
+    )
+
+
+SUPPLIER_LEAD_TIME_SQL = f"""
+WITH cur AS (SELECT * FROM {CURRENT_ORDERS_SQL} c WHERE status IN ('Shipped', 'Delivered') AND order_date IS NOT NULL),
+f AS (SELECT order_id, MIN(updated_at) AS t FROM customer_orders WHERE status IN ('Shipped', 'Delivered') GROUP BY 1),
+l AS (SELECT order_id, date_diff('day', cur.order_date, CAST(f.t AT TIME ZONE 'UTC' AS DATE)) AS lead FROM cur JOIN f USING (order_id)),
+p AS (SELECT DISTINCT i.order_id, pr.supplier_id FROM order_items i JOIN products pr ON pr.product_id = i.product_id
+      WHERE pr.supplier_id IS NOT NULL)
+SELECT p.supplier_id, s.supplier_name, CAST(COUNT(*) AS BIGINT) AS orders, AVG(l.lead) AS avg_lead_days,
+       CAST(MAX(l.lead) AS INTEGER) AS max_lead_days
+FROM p JOIN l USING (order_id) JOIN suppliers s ON s.supplier_id = p.supplier_id GROUP BY 1, 2
+"""
+
+
 def inventory_restock_status_job(spark: SparkSession, tables_dir: str, name: str = "inventory_restock_status") -> DataFrame:
     products = load_table(spark, tables_dir, "products", PRODUCT_COLUMNS)
     suppliers = load_table(spark, tables_dir, "suppliers", ["supplier_id", "supplier_name"])
@@ -188,3 +235,12 @@ def product_return_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def products_never_sold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = load_table(spark, tables_dir, "products", ["product_id", "product_name", "category_id", "active"])
     return products_never_sold(products, load_table(spark, tables_dir, "order_items", ["product_id"]))
+
+
+def supplier_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supplier_lead_time(
+        load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS),
+        load_table(spark, tables_dir, "order_items", ["order_id", "product_id"]),
+        load_table(spark, tables_dir, "products", ["product_id", "supplier_id"]),
+        load_table(spark, tables_dir, "suppliers", ["supplier_id", "supplier_name"]),
+    )

@@ -11,6 +11,7 @@ CASES = [
     ("supplier_sales_summary", I.supplier_sales_summary_job, I.SUPPLIER_SALES_SUMMARY_SQL, False),
     ("product_return_rates", I.product_return_rates_job, I.PRODUCT_RETURN_RATES_SQL, False),
     ("products_never_sold", I.products_never_sold_job, I.PRODUCTS_NEVER_SOLD_SQL, False),
+    ("supplier_lead_time", I.supplier_lead_time_job, I.SUPPLIER_LEAD_TIME_SQL, False),
     ("orphan_order_lines", Q.orphan_order_lines_job, Q.ORPHAN_ORDER_LINES_SQL, False),
     ("orders_without_lines", Q.orders_without_lines_job, Q.ORDERS_WITHOUT_LINES_SQL, False),
     ("dedupe_order_lines", Q.dedupe_order_lines_job, Q.DEDUPE_ORDER_LINES_SQL, False),
