@@ -166,3 +166,21 @@ def test_duplicate_matching_matches_brute_force(spark):
 def test_fold_accents(spark):
     out = spark.createDataFrame([("núñez çé",)], "s string").select(fold_accents(F.col("s"))).first()[0]
     assert out == "nunez ce"
+
+
+def test_segment_summary_matches_brute_force(spark):
+    # Made-up segment assignments.
+    rows = [(1, 2, Decimal("10.00"), 5, 0, 3), (2, 4, Decimal("30.00"), 15, 0, 3), (3, 1, Decimal("-5.00"), 40, 0, 3),
+            (4, 9, Decimal("500.00"), 2, 1, 2), (5, 7, Decimal("300.50"), 4, 1, 2)]
+    df = spark.createDataFrame(rows, "customer_id bigint, frequency bigint, monetary decimal(38,2), recency_days int, segment int, segment_size bigint")
+    got = {r.segment: r for r in M.customer_segment_summary(df).collect()}
+    total = sum(r[2] for r in rows)
+    for seg in (0, 1):
+        mine = [r for r in rows if r[4] == seg]
+        g = got[seg]
+        assert g.customers == len(mine)
+        assert abs(g.avg_frequency - sum(r[1] for r in mine) / len(mine)) < 1e-9
+        assert abs(g.avg_recency_days - sum(r[3] for r in mine) / len(mine)) < 1e-9
+        assert g.total_monetary == sum(r[2] for r in mine)
+        want = (sum(r[2] for r in mine) * 100 / total).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        assert g.monetary_share_percent == want
