@@ -9,9 +9,11 @@ depth, and each is compared with the nearest ones, which share the most.
 
 Candidates are confirmed on their full shingle sets.  A first pass confirms
 every class's most similar neighbour and one common neighbour of its region,
-which joins most large groups of copies.  A second pass confirms every candidate that
-still lies in another component.  The number of confirmed pairs so stays near
-the number of documents, whatever the size of a group.
+which joins most large groups of copies.  Later passes look further, at
+candidates in other components: of two components, the smaller one's classes
+try their most similar candidates in each tree.  The passes end when one
+finds no new link.  The number of confirmed pairs so stays near the number of
+documents, whatever the size of a group.
 
 Two sets with a similarity of 0.8 share three leading bytes in at least one
 tree with a probability above 0.9999; more similar ones more often.
@@ -41,8 +43,10 @@ from bizmarts.sources.storage import checkpoint_root
 HASHES, TREES, DEPTH = 48, 16, 3
 #: Signatures that agree in fewer places belong to sets with a similarity below 0.8 (by five standard deviations).
 LEAST_AGREEING = 25
-#: Rows of a sorted tree that each row is compared with.
-NEAR, WIDE = 8, 512
+#: Rows of a sorted tree that each row is compared with, in the first and in later passes.
+NEAR, WIDE = 8, 256
+#: Candidates in other components that a class tries per tree and pass.
+TRIES = 8
 #: Bits of the fixed-size filter for documents whose sets are needed.
 FILTER_BITS = 1 << 25
 
@@ -90,13 +94,26 @@ def _sorted_trees(classes: DataFrame) -> DataFrame:
     step = HASHES // TREES
     turned = F.concat(F.expr(f"substring(signature, tree * {step} + 1, {HASHES})"), F.expr(f"substring(signature, 1, tree * {step})"))
     trees = classes.withColumn("tree", F.explode(F.array(*[F.lit(t).cast("tinyint") for t in range(TREES)])))
-    rows = trees.select("tree", turned.alias("path"), "set_key", "component")
+    rows = trees.select("tree", turned.alias("path"), "set_key", "component", "members")
     return rows.repartitionByRange("tree", "path").sortWithinPartitions("tree", "path")
 
 
+def _most_similar(found: list[tuple[np.ndarray, ...]], key: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The TRIES most similar of the found pairs for each row of the smaller component."""
+    i, j, agree = (np.concatenate(x) for x in zip(*found))
+    swap = (members[j] < members[i]) | ((members[j] == members[i]) & (key[j] < key[i]))
+    row, other = np.where(swap, j, i), np.where(swap, i, j)
+    order = np.lexsort((key[other], -agree, row))
+    row, other, agree = row[order], other[order], agree[order]
+    keep = np.ones(len(row), bool)
+    keep[TRIES:] = row[TRIES:] != row[:-TRIES]
+    return key[row[keep]], key[other[keep]], agree[keep]
+
+
 def _neighbours(sorted_trees: DataFrame, reach: int, best_only: bool) -> DataFrame:
-    """Pairs of classes in different components that stand near each other in a tree and agree in
-    enough places.  With ``best_only``: for each class its most similar neighbour, and the first of its region."""
+    """Pairs of classes in different components that stand near each other in a tree and agree in enough
+    places: the TRIES most similar for each class of the smaller component.  With ``best_only``: for each
+    class its most similar neighbour, and the first of its region."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -107,11 +124,11 @@ def _neighbours(sorted_trees: DataFrame, reach: int, best_only: bool) -> DataFra
                 continue
             path = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(n, HASHES)
             tree = batch.column(0).to_numpy().astype(np.int64)
-            key, component = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            key, component, members = (batch.column(k).to_numpy() for k in (2, 3, 4))
             region = (tree << 24) | (path[:, 0].astype(np.int64) << 16) | (path[:, 1].astype(np.int64) << 8) | path[:, 2]
             new = len(held[0]) if held else 0
             if held:
-                path, region, key, component = (np.concatenate(x) for x in zip(held, (path, region, key, component)))
+                path, region, key, component, members = (np.concatenate(x) for x in zip(held, (path, region, key, component, members)))
             found = []
             for k in range(1, min(reach, len(key) - 1) + 1):
                 at = np.flatnonzero(region[k:] == region[:-k])
@@ -120,7 +137,8 @@ def _neighbours(sorted_trees: DataFrame, reach: int, best_only: bool) -> DataFra
                 at = at[(at + k >= new) & (component[at] != component[at + k])]
                 agree = (path[at] == path[at + k]).sum(axis=1)
                 close = agree >= LEAST_AGREEING
-                found.append((key[at[close]], key[at[close] + k], agree[close]))
+                found.append((at[close], at[close] + k, agree[close]))
+            found = [_most_similar(found, key, members)] if found and not best_only else [(key[i], key[j], n) for i, j, n in found]
             if best_only:
                 begins = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
                 first = np.repeat(begins, np.diff(np.append(begins, len(region))))
@@ -138,7 +156,7 @@ def _neighbours(sorted_trees: DataFrame, reach: int, best_only: bool) -> DataFra
                 if not best_only:
                     a, b = np.minimum(a, b), np.maximum(a, b)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
-            held = tuple(x[-reach:] for x in (path, region, key, component))
+            held = tuple(x[-reach:] for x in (path, region, key, component, members))
 
     pairs = sorted_trees.mapInArrow(compare, "a bigint, b bigint, agree int")
     if best_only:
@@ -194,14 +212,20 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
     classes = classes.checkpoint()
 
-    closest = _neighbours(_sorted_trees(classes.withColumn("component", F.col("set_key"))), NEAR, True).checkpoint()
-    links = _confirmed(docs, text, width, percent, closest).checkpoint()
-    groups = connected_components(links).withColumnRenamed("node", "set_key")
-    placed = classes.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    rest = _neighbours(_sorted_trees(placed), WIDE, False).join(closest, ["a", "b"], "left_anti").checkpoint()
-    more = _confirmed(docs, text, width, percent, rest)
-    joined = groups.select("set_key", "component").union(more).checkpoint()
-    groups = connected_components(joined).withColumnRenamed("node", "set_key")
+    alone = classes.select("signature", "set_key", F.col("set_key").alias("component"), F.lit(1).cast("bigint").alias("members"))
+    tried = _neighbours(_sorted_trees(alone), NEAR, True).checkpoint()
+    links = _confirmed(docs, text, width, percent, tried).checkpoint()
+    while True:
+        groups = connected_components(links).withColumnRenamed("node", "set_key").checkpoint()
+        sizes = groups.groupBy("component").agg(F.count("set_key").alias("members"))
+        placed = classes.join(groups.join(sizes, "component"), "set_key", "left").select(
+            "signature", "set_key", F.coalesce("component", "set_key").alias("component"), F.coalesce("members", F.lit(1)).alias("members")
+        )
+        rest = _neighbours(_sorted_trees(placed), WIDE, False).join(tried, ["a", "b"], "left_anti").checkpoint()
+        more = _confirmed(docs, text, width, percent, rest).checkpoint()
+        if more.isEmpty():
+            break
+        links, tried = groups.select("set_key", "component").union(more), tried.union(rest)
 
     grouped = classes.join(groups, "set_key").select("set_key", "component", "first_id")
     names = grouped.groupBy("component").agg(F.min("first_id").alias("linked_id"))
