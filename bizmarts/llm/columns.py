@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from bizmarts.llm.hashing import chunks
+from bizmarts.llm.hashing import CHUNK_BYTES, chunks
+from bizmarts.sources.storage import checkpoint_root
 
 TextFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
@@ -25,12 +26,12 @@ def crc32_of_id(column: str) -> Column:
 
 
 def with_text_columns(
-    docs: DataFrame, text: str, make: Callable[[], TextFunction], fields: T.StructType, keep: Sequence[str] | None = None
+    docs: DataFrame, text: str, make: Callable[[], TextFunction], fields: T.StructType, keep: Sequence[str] | None = None, block: int = CHUNK_BYTES
 ) -> DataFrame:
     """``docs`` with the columns ``fields`` that ``make()`` computes from the column ``text``.
 
-    ``make`` runs once per task and returns a function from a slice of texts to
-    the new columns.  ``keep`` names the columns to return besides (default
+    ``make`` runs once per task and returns a function from a slice of texts
+    (about ``block`` bytes) to the new columns.  ``keep`` names the columns to return besides (default
     all).  A new column replaces an input column of the same name.
     """
     new = {f.name.lower() for f in fields.fields}
@@ -42,10 +43,21 @@ def with_text_columns(
         function = make()
         types = to_arrow_schema(T.StructType(fields.fields)).types
         for batch in batches:
-            for start, texts in chunks(batch.column(batch.num_columns - 1)):
+            for start, texts in chunks(batch.column(batch.num_columns - 1), block):
                 made = [a if isinstance(a, pa.Array) and a.type == t else pa.array(a, type=t) for a, t in zip(function(texts), types)]
                 carried = batch.slice(start, len(texts)).columns[:-1]
                 yield pa.RecordBatch.from_arrays([*carried, *made], names=schema.names)
 
     back = [F.col(f"k{i}").alias(c) for i, c in enumerate(kept)] + [F.col(f"n{i}").alias(f.name) for i, f in enumerate(fields.fields)]
     return inner.mapInArrow(run, schema).select(*back)
+
+
+#: Ids up to this number are sent to every task; more are joined by a shuffle.
+SENT_IDS = 500_000
+
+
+def without_ids(docs: DataFrame, doc_id: str, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose id is in the only column of ``ids``."""
+    checkpoint_root(docs.sparkSession)
+    ids = ids.toDF(doc_id).distinct().checkpoint()
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, doc_id, "left_anti").select(*docs.columns)
