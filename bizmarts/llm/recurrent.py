@@ -86,11 +86,19 @@ class RecurrentModel:
         out[order] = total
         return out
 
-    def train(self, stream: np.ndarray, epochs: int = 3, rate: float = 0.01) -> None:
-        """Fit to one long stream of texts, each closed by END, cut into LANES parallel lanes."""
+    def train(self, stream: np.ndarray, epochs: int = 3, rate: float = 0.01, least_windows: int = 400) -> None:
+        """Fit to one long stream of texts, each closed by END, cut into LANES parallel lanes.
+
+        It starts from the words' frequencies, and repeats a short stream more often.
+        """
+        counts = np.bincount(stream, minlength=LISTED + 1) + 0.1
+        words = counts[:LISTED].reshape(CLASSES, CLASS_WORDS)
+        self.p["word_bias"][:] = np.log(words)
+        self.p["class_bias"][:] = np.log(np.append(words.sum(axis=1), counts[REST]))
         steps = len(stream) // LANES
         if steps < 2:
             return
+        epochs = max(epochs, -(-least_windows // -(-steps // WINDOW)))
         lanes = np.concatenate([np.full((LANES, 1), END), stream[: LANES * steps].reshape(LANES, steps)], axis=1)
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}
         spread = {k: np.zeros_like(v) for k, v in self.p.items()}

@@ -99,6 +99,22 @@ def _rare_words(counts):
     return find
 
 
+def _frequent_words(counts: DataFrame) -> Counts:
+    """The words above the lowest count that at most COMMON_WORDS words exceed.
+
+    The count comes from a table of how many words have each count, so no task sorts the whole vocabulary.
+    """
+    sizes = counts.groupBy("n").agg(F.count("word").alias("words")).orderBy(F.desc("n")).limit(COMMON_WORDS + 1).collect()
+    least, held = 0, 0
+    for n, words in sizes:
+        held += words
+        if held > COMMON_WORDS:
+            least = n
+            break
+    found = counts.where(F.col("n") > least).orderBy(F.desc("n"), "word").toArrow()
+    return Counts(found.column("word").to_numpy(), found.column("n").to_numpy())
+
+
 def text_likelihoods(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (log10 probability
     by add-one smoothed word counts) and ``score`` (by the recurrent model), learned where ``learn`` holds."""
@@ -108,8 +124,7 @@ def text_likelihoods(docs: DataFrame, learn: Column, doc_id: str = "doc_id", tex
     learned = docs.where(learn).select(F.col(text).cast("string").alias("text"))
     counts = learned.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    common = Counts(top.column("word").to_numpy(), top.column("n").to_numpy())
+    common = _frequent_words(counts)
 
     chosen = docs.where(learn & F.length(text).between(1, MAX_TRAINING_CHARS)).select(F.col(doc_id).alias("i")).distinct().orderBy(F.xxhash64("i"), "i").limit(SAMPLE_DOCS)
     sample = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("i")).where(F.length(text) <= MAX_TRAINING_CHARS).select(text).toArrow().column(0).combine_chunks()
