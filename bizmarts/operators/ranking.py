@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizmarts.sources.storage import checkpoint_root
+
 
 def sort_nulls_high(column: Column | str, descending: bool = False) -> Column:
     """Sort key treating NULL as the largest value (first descending, last ascending)."""
@@ -37,21 +39,24 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
 
 
-def count_below(df: DataFrame, value: str, out_col: str, ranges: int = 64) -> DataFrame:
-    """Add ``out_col``: the number of rows of ``df`` whose ``value`` is strictly smaller.
+def count_below(df: DataFrame, value: str, out_col: str, ranges: int = 64, over: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col``: the number of rows of ``over`` (default ``df``) whose ``value`` is strictly smaller.
 
     Rows with a NULL ``value`` get NULL and are not counted.  This is a global
     rank without a global window: values are reduced to a histogram of distinct
     values and range-partitioned into ``ranges`` contiguous value ranges (equal
     values share a range); per-range totals (at most ``ranges`` rows) give each
     range its offset, and a running count inside each range finishes the job.
+    The ranges are checkpointed, so that both reads see the same ones.
     """
-    known = df.where(F.col(value).isNotNull())
+    checkpoint_root(df.sparkSession)
+    known = (df if over is None else over).where(F.col(value).isNotNull())
     hist = (
         known.groupBy(value)
         .agg(F.count(F.lit(1)).alias("_n"))
         .repartitionByRange(ranges, value)
         .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
     totals = hist.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -137,8 +137,8 @@ def customer_rfm_segments(orders: DataFrame, items: DataFrame, as_of: AsOf = Non
     per_customer = per_customer.checkpoint()
     n = per_customer.select(F.count(F.lit(1))).scalar()
     ranked = count_below(per_customer, "_neg_recency", "_r_below")
-    ranked = count_below(ranked, "frequency", "_f_below")
-    ranked = count_below(ranked, "monetary", "_m_below")
+    ranked = count_below(ranked, "frequency", "_f_below", over=per_customer)
+    ranked = count_below(ranked, "monetary", "_m_below", over=per_customer)
     scored = ranked.select(
         "customer_id",
         "recency_days",
@@ -303,7 +303,7 @@ FROM s GROUP BY customer_id, sid
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers whose id appears on no order row (an anti join; no row multiplication)."""
     return customers.select("customer_id", "first_name", "last_name", "signup_date").join(
-        orders.select("customer_id"), "customer_id", "left_anti"
+        orders.select("customer_id").distinct(), "customer_id", "left_anti"
     )
 
 

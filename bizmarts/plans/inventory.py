@@ -150,9 +150,9 @@ FROM a LEFT JOIN products p ON a.product_id = p.product_id
 
 
 def products_never_sold(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Products on no order line at all (an anti join against line product ids)."""
+    """Products on no order line at all (an anti join against the distinct product ids of lines)."""
     return products.select("product_id", "product_name", "category_id", "active").join(
-        items.select("product_id"), "product_id", "left_anti"
+        items.select("product_id").distinct(), "product_id", "left_anti"
     )
 
 

@@ -80,11 +80,16 @@ def published_current_orders(spark: SparkSession, tables_dir: str, name: str = C
     return spark.table(name)
 
 
-def enriched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The line fact for the raw tables in ``tables_dir``."""
+def enriched_lines(
+    spark: SparkSession, tables_dir: str, fraction: float | None = None, seed: int | None = None
+) -> DataFrame:
+    """The line fact for the raw tables in ``tables_dir``, or for a random ``fraction`` of its lines."""
+    items = load_table(spark, tables_dir, "order_items", ITEM_COLUMNS)
+    if fraction is not None:
+        items = items.sample(withReplacement=False, fraction=fraction, seed=seed)
     orders = load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS)
     return order_lines_enriched(
-        load_table(spark, tables_dir, "order_items", ITEM_COLUMNS),
+        items,
         current_orders_model(orders),
         load_table(spark, tables_dir, "products", ["product_id", "category_id"]),
         load_table(spark, tables_dir, "lookup_codes", ["code_id", "code_kind", "code_name", "location"]),

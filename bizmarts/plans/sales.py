@@ -457,7 +457,11 @@ def approx_price_quantiles_by_category(lines: DataFrame, accuracy: int = 10000)
 
 def sampled_sales_estimate(lines: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Estimated sales per region from a Bernoulli sample of lines, scaled by 1/fraction."""
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return sales_from_sample(lines.sample(withReplacement=False, fraction=fraction, seed=seed), fraction)
+
+
+def sales_from_sample(sample: DataFrame, fraction: float) -> DataFrame:
+    """Sales per region estimated from lines that were sampled at ``fraction``."""
     return sample.groupBy("region_name").agg(
         (F.coalesce(F.sum(F.col("line_amount").cast("double")), F.lit(0.0)) / F.lit(fraction)).alias("est_sales"),
         F.count(F.lit(1)).alias("sample_lines"),
@@ -468,12 +472,15 @@ def sampled_sales_estimate(lines: DataFrame, fraction: float = 0.01, seed: int |
 # Order-header analyses
 # --------------------------------------------------------------------------
 
-def approx_distinct_customers_by_region_day(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per region and order day."""
+def approx_distinct_customers_by_region_day(orders: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per region and order day.
+
+    The sketches of small groups stay small; with 2**14 registers the error is about 0.8 %.
+    """
     return (
         orders.where(F.col("order_date").isNotNull())
         .groupBy("region_id", "order_date")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("est_customers"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)), F.lit(0)).cast("bigint").alias("est_customers"))
     )
 
 
@@ -611,7 +618,8 @@ def top_products_per_category_job(spark: SparkSession, tables_dir: str, k: int =
 def sampled_sales_estimate_job(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int | None = None
 ) -> DataFrame:
-    return sampled_sales_estimate(enriched_lines(spark, tables_dir), fraction, seed)
+    # Lines are sampled before the joins, which leaves the sample's distribution as it is.
+    return sales_from_sample(enriched_lines(spark, tables_dir, fraction, seed), fraction)
 
 
 def approx_distinct_customers_by_region_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,14 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bizmarts.sources import RAW_TABLES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(data_root(), sf)
+from table_data import sf_dir
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from bizmarts.plans import sales as S
 from bizmarts.plans.orders import enriched_lines
-from conftest import sf_dir
+from table_data import sf_dir
 
 
 def test_distinct_customers_estimate(spark, duck):

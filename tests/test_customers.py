@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from bizmarts.plans import customers as C
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_data import sf_dir
 
 
 def test_lifetime_value_matches_sql(spark, duck):

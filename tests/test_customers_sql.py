@@ -2,7 +2,7 @@ import pytest
 
 from bizmarts.plans import customers as C
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_data import sf_dir
 
 CASES = [
     ("customer_rfm_segments", C.customer_rfm_segments_job, C.CUSTOMER_RFM_SEGMENTS_SQL),

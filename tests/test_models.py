@@ -13,7 +13,7 @@ from bizmarts.plans import models as M
 
 
 def _brute_force_forecast(first_index, ys, last_index, horizon, season_length):
-    """Least squares on (period index, value), plus mean residual per season position."""
+    """Least squares on (period index, value), plus mean residual per season position, less the fewer there are."""
     t = np.arange(first_index, first_index + len(ys))
     if len(ys) > 1:
         slope, intercept = np.polyfit(t, ys, 1)
@@ -21,10 +21,10 @@ def _brute_force_forecast(first_index, ys, last_index, horizon, season_length):
     else:
         trend = lambda x: float(ys[0])
     adjust = {}
-    if season_length and len(ys) >= 2 * season_length:
+    if season_length:
         for p in range(season_length):
             r = [y - trend(x) for x, y in zip(t, ys) if x % season_length == p]
-            adjust[p] = sum(r) / len(r)
+            adjust[p] = sum(r) / len(r) * (1 - 1 / len(r)) if r else 0.0
     return {
         step: max(0.0, trend(last_index + step) + adjust.get((last_index + step) % (season_length or 1), 0.0))
         for step in range(1, horizon + 1)
@@ -34,9 +34,11 @@ def _brute_force_forecast(first_index, ys, last_index, horizon, season_length):
 def test_trend_forecast_matches_least_squares(spark):
     rows = [("a", dt.date(2024, m, 1), float(v)) for m, v in [(1, 10), (2, 14), (4, 9), (5, 30)]]
     rows += [(None, dt.date(2024, 3, 1), 5.0), (None, dt.date(2024, 5, 1), 7.0)]
+    # The month under way and dates in the future are no history.
+    rows += [("a", dt.date(2024, 6, 1), 1.0), ("a", dt.date(2025, 2, 1), 900.0), (None, dt.date(2024, 12, 1), 50.0)]
     hist = spark.createDataFrame(rows, "g string, month date, units double")
-    got = {(r.g, r.step): r.forecast for r in M.trend_forecast(hist, ["g"], "month", "units", 2, 1).collect()}
-    # Series run from each group's first month to the overall last month, gaps as 0.
+    got = {(r.g, r.step): r.forecast for r in M.trend_forecast(hist, ["g"], "month", "units", 2, 1, as_of="2024-06-15").collect()}
+    # Series run from each group's first month to the last complete month, gaps as 0.
     last = (2024 - 1970) * 12 + 4
     for g, first, ys in [("a", last - 4, [10, 14, 0, 9, 30]), (None, last - 2, [5, 0, 7])]:
         want = _brute_force_forecast(first, ys, last, 2, None)
@@ -49,7 +51,7 @@ def test_seasonal_forecast_matches_brute_force(spark):
     quarters = [dt.date(2021 + i // 4, 3 * (i % 4) + 1, 1) for i in range(10)]
     values = [100 + 8 * i + season[i % 4] + (3 if i == 6 else 0) for i in range(10)]
     hist = spark.createDataFrame([("s", q, v) for q, v in zip(quarters, values)], "g string, quarter date, sales double")
-    got = {r.step: r.forecast for r in M.trend_forecast(hist, ["g"], "quarter", "sales", 4, 3, season_length=4).collect()}
+    got = {r.step: r.forecast for r in M.trend_forecast(hist, ["g"], "quarter", "sales", 4, 3, season_length=4, as_of="2023-07-02").collect()}
     first = (2021 - 1970) * 4
     want = _brute_force_forecast(first, values, first + 9, 4, 4)
     for step in range(1, 5):
@@ -161,6 +163,9 @@ def test_duplicate_matching_matches_brute_force(spark):
     got = {r.customer_id: r.keeper_id for r in M.customer_duplicate_matching(df, min_score=0.0).collect()}
     assert got == _brute_force_duplicates(rows)
     assert got[3] == 1 and 6 not in got and 10 in got
+    # By default, too, records that match by name alone are returned.
+    usual = {r.customer_id: r for r in M.customer_duplicate_matching(df).collect()}
+    assert usual[3].keeper_id == 1 and usual[3].match_rule == "name" and usual[3].group_size == 3 and 10 in usual
 
 
 def test_fold_accents(spark):

@@ -3,7 +3,7 @@ import pytest
 from bizmarts.operators.hierarchy import ancestor_closure
 from bizmarts.plans import org as G
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_data import sf_dir
 
 CASES = [
     ("org_hierarchy_closure", G.org_hierarchy_closure_job, G.ORG_HIERARCHY_CLOSURE_SQL),

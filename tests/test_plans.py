@@ -10,7 +10,7 @@ from bizmarts.plans import projects as P
 from bizmarts.plans import sales as S
 from bizmarts.plans import workforce as W
 from bizmarts.sources import load_table
-from conftest import sf_dir
+from table_data import sf_dir
 
 
 def plan_text(df) -> str:

@@ -2,7 +2,7 @@ import pytest
 
 from bizmarts.plans import projects as P
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_data import sf_dir
 
 CASES = [
     ("project_budget_utilization", P.project_budget_utilization_job, P.PROJECT_BUDGET_UTILIZATION_SQL, True),

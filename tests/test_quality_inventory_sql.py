@@ -3,7 +3,7 @@ import pytest
 from bizmarts.plans import inventory as I
 from bizmarts.plans import quality as Q
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_data import sf_dir
 
 CASES = [
     ("inventory_restock_status", I.inventory_restock_status_job, I.INVENTORY_RESTOCK_STATUS_SQL, True),

@@ -2,7 +2,7 @@ import pytest
 
 from bizmarts.plans import sales as S
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_data import sf_dir
 
 CASES = [
     ("regional_category_sales", S.regional_category_sales_job, S.REGIONAL_CATEGORY_SALES_SQL, True),

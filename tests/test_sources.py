@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bizmarts.plans import quality as Q
 from bizmarts.plans import sales as S
 from bizmarts.sources import SchemaMismatchError, load_table
-from conftest import sf_dir
+from table_data import sf_dir
 
 
 def _folder_with(spark, name, df):

@@ -12,7 +12,7 @@ from bizmarts.plans.projects import project_task_progress
 from bizmarts.sources import load_table
 from bizmarts.streaming import jobs as J
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_data import sf_dir
 
 def test_order_upsert_matches_current_orders(spark):
     got = J.streaming_order_upsert_job(spark, sf_dir())

@@ -9,7 +9,7 @@ from bizmarts.plans.batch import upsert_order_changes
 from bizmarts.plans.orders import ORDER_COLUMNS, current_orders_model
 from bizmarts.sources import load_table
 from bizmarts.sources.upsert import merge_latest, read_merged
-from conftest import sf_dir
+from table_data import sf_dir
 
 SCHEMA = "order_id bigint, customer_id bigint, region_id bigint, order_date date, status string, updated_at timestamp"
 

@@ -2,7 +2,7 @@ import pytest
 
 from bizmarts.plans import workforce as W
 from compare import assert_same_rows
-from conftest import sf_dir
+from table_data import sf_dir
 
 CASES = [
     ("employee_project_scorecard", W.employee_project_scorecard_job, W.EMPLOYEE_PROJECT_SCORECARD_SQL, True),
