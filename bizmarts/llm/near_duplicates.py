@@ -11,7 +11,7 @@ Candidates are confirmed on their full shingle sets.  A first pass confirms
 every class's most similar neighbour and one common neighbour of its region,
 which joins most large groups of copies.  Later passes look further, at
 candidates in other components: of two components, the smaller one's classes
-try their most similar candidates in each tree.  The passes end when one
+try their most similar candidates.  The passes end when one
 finds no new link.  The number of confirmed pairs so stays near the number of
 documents, whatever the size of a group.
 
@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +45,8 @@ HASHES, TREES, DEPTH = 48, 16, 3
 LEAST_AGREEING = 25
 #: Rows of a sorted tree that each row is compared with, in the first and in later passes.
 NEAR, WIDE = 8, 256
-#: Candidates in other components that a class tries per tree and pass.
-TRIES = 8
+#: Candidates in other components that a class tries per pass, over all trees.
+TRIES = 12
 #: Bits of the fixed-size filter for documents whose sets are needed.
 FILTER_BITS = 1 << 25
 
@@ -110,10 +110,11 @@ def _most_similar(found: list[tuple[np.ndarray, ...]], key: np.ndarray, members:
     return key[row[keep]], key[other[keep]], agree[keep]
 
 
-def _neighbours(sorted_trees: DataFrame, reach: int, best_only: bool) -> DataFrame:
+def _neighbours(sorted_trees: DataFrame, reach: int, tried: DataFrame | None = None) -> DataFrame:
     """Pairs of classes in different components that stand near each other in a tree and agree in enough
-    places: the TRIES most similar for each class of the smaller component.  With ``best_only``: for each
-    class its most similar neighbour, and the first of its region."""
+    places: the TRIES most similar for each class of the smaller component that are not among ``tried``.
+    Without ``tried``: for each class its most similar neighbour, and the first of its region."""
+    best_only = tried is None
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -153,8 +154,6 @@ def _neighbours(sorted_trees: DataFrame, reach: int, best_only: bool) -> DataFra
                 head, head_region = (heads[-1], head_path[-1]), region[-1]
             if found:
                 a, b, agree = (np.concatenate(x) for x in zip(*found))
-                if not best_only:
-                    a, b = np.minimum(a, b), np.maximum(a, b)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
             held = tuple(x[-reach:] for x in (path, region, key, component, members))
 
@@ -163,6 +162,9 @@ def _neighbours(sorted_trees: DataFrame, reach: int, best_only: bool) -> DataFra
         near = pairs.where("agree >= 0")
         both = near.union(near.select("b", "a", "agree")).union(pairs.where("agree < 0"))
         pairs = both.groupBy("a", F.expr("agree < 0").alias("head")).agg(F.max(F.struct("agree", F.expr("-b"), "b")).alias("best")).select("a", "best.b")
+    else:
+        place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
+        pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti").withColumn("place", place).where(F.col("place") <= TRIES)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -213,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = classes.checkpoint()
 
     alone = classes.select("signature", "set_key", F.col("set_key").alias("component"), F.lit(1).cast("bigint").alias("members"))
-    tried = _neighbours(_sorted_trees(alone), NEAR, True).checkpoint()
+    tried = _neighbours(_sorted_trees(alone), NEAR).checkpoint()
     links = _confirmed(docs, text, width, percent, tried).checkpoint()
     while True:
         groups = connected_components(links).withColumnRenamed("node", "set_key").checkpoint()
@@ -221,7 +223,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         placed = classes.join(groups.join(sizes, "component"), "set_key", "left").select(
             "signature", "set_key", F.coalesce("component", "set_key").alias("component"), F.coalesce("members", F.lit(1)).alias("members")
         )
-        rest = _neighbours(_sorted_trees(placed), WIDE, False).join(tried, ["a", "b"], "left_anti").checkpoint()
+        both = tried.union(tried.select("b", "a"))
+        rest = _neighbours(_sorted_trees(placed), WIDE, both).checkpoint()
         more = _confirmed(docs, text, width, percent, rest).checkpoint()
         if more.isEmpty():
             break
