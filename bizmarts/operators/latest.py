@@ -3,7 +3,7 @@
 ``latest_row_per_key`` keeps one winning row per key as the greatest struct of
 (ordering columns, remaining columns).  ``max`` over a struct is an ordinary
 aggregate, so Spark combines it map-side before the shuffle: a key holding a
-third of all rows costs one partial row per map task, and no window or sort is
+third of all rows costs one partial row per map task, and no window is
 needed.  Struct comparison orders NULL fields as smallest.
 
 ``rows_on_latest_value`` keeps *every* row tied on a key's greatest value, like
