@@ -10,10 +10,11 @@ gathered in one place: its minimum is combined per task and joined back.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizmarts.sources.storage import checkpoint_root
@@ -60,10 +61,25 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield forest.stars()
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished passes.
+
+    It deletes them once the driver's memory is collected, which a driver with
+    much memory seldom does by itself, while every pass leaves more files.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def _pairs(*pairs: tuple[str, str]) -> Column:
+    """One row (a, b) for each of the given pairs of columns."""
+    return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]))
+
+
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Links (a, b) with each b replaced by the smallest of a's neighbours and a itself; a keeps a link to it."""
     least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
+    return links.join(least, "a").select(_pairs(("b", "m"), ("a", "m")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -76,10 +92,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     known = pairs.mapInArrow(_merge_within_task, "a bigint, b bigint").checkpoint()
     state = known.agg(F.count("a"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
     while state[0]:
-        both = known.union(known.select("b", "a"))
-        larger = _to_smallest(both).where("a > b").distinct()
+        larger = _to_smallest(known.select(_pairs(("a", "b"), ("b", "a")))).where("a > b").distinct()
         known = _to_smallest(larger).where("a > b").distinct().checkpoint()
         before, state = state, known.agg(F.count("a"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
+        free_finished_shuffles(links.sparkSession)
         if state == before:
             break
     roots = known.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizmarts.llm.columns import with_text_columns
-from bizmarts.llm.components import connected_components
+from bizmarts.llm.components import connected_components, free_finished_shuffles
 from bizmarts.llm.hashing import BLANKS, Words, distinct_per_text, mix, shingles
 from bizmarts.sources.storage import checkpoint_root
 
@@ -217,6 +217,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     alone = classes.select("signature", "set_key", F.col("set_key").alias("component"), F.lit(1).cast("bigint").alias("members"))
     tried = _neighbours(_sorted_trees(alone), NEAR).checkpoint()
     links = _confirmed(docs, text, width, percent, tried).checkpoint()
+    free_finished_shuffles(docs.sparkSession)
     while True:
         groups = connected_components(links).withColumnRenamed("node", "set_key").checkpoint()
         sizes = groups.groupBy("component").agg(F.count("set_key").alias("members"))
@@ -225,10 +226,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         )
         both = tried.union(tried.select("b", "a"))
         rest = _neighbours(_sorted_trees(placed), WIDE, both).checkpoint()
+        free_finished_shuffles(docs.sparkSession)
         more = _confirmed(docs, text, width, percent, rest).checkpoint()
         if more.isEmpty():
             break
         links, tried = groups.select("set_key", "component").union(more), tried.union(rest)
+        free_finished_shuffles(docs.sparkSession)
 
     grouped = classes.join(groups, "set_key").select("set_key", "component", "first_id")
     names = grouped.groupBy("component").agg(F.min("first_id").alias("linked_id"))
