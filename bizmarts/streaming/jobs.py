@@ -9,7 +9,6 @@ progress log, so rows are neither lost nor counted twice.
 from __future__ import annotations
 
 import threading
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,17 @@ from bizmarts.operators.running import first_threshold_crossing
 from bizmarts.plans.orders import ORDER_COLUMNS
 from bizmarts.plans.workforce import TASK_COLUMNS
 from bizmarts.sources import load_table
-from bizmarts.sources.storage import checkpoint_root, run_name
-from bizmarts.sources.publish import has_table
-from bizmarts.sources.upsert import BUCKET, create_bucketed, merge_latest, read_merged
+from bizmarts.sources.publish import table_location
+from bizmarts.sources.storage import run_name
+from bizmarts.sources.upsert import MergedTable
 from bizmarts.streaming.sources import progress_dir, stream_table
 
-ORDER_TIE_BREAK = ["updated_at", "status", "region_id", "customer_id", "order_date"]
+ORDER_TIE_BREAK = ("updated_at", "status", "region_id", "customer_id", "order_date")
+
+
+def _merge(batch: DataFrame, table: MergedTable) -> None:
+    table.merge(batch)
+    table.compact(batch.sparkSession)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -34,11 +38,20 @@ def _run(query: StreamingQuery) -> None:
 
 
 def _start(df: DataFrame, name: str, handler, output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    """Start the query; ``handler`` gets each batch, kept so that using it twice reads the source once."""
+
+    def handle(batch: DataFrame, _id: int) -> None:
+        kept = batch.persist()
+        try:
+            handler(kept)
+        finally:
+            kept.unpersist()
+
     writer = (
         df.writeStream.queryName(name)
         .outputMode(output_mode)
         .option("checkpointLocation", progress_dir(df.sparkSession, name))
-        .foreachBatch(handler)
+        .foreachBatch(handle)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -48,47 +61,46 @@ def _start(df: DataFrame, name: str, handler, output_mode: str = "append", trigg
 # Order header stream: distinct rows, and the current version per order
 # --------------------------------------------------------------------------
 
-def append_new_distinct(batch: DataFrame, target: str, buckets: int = 64) -> None:
-    """Append the batch's distinct rows that the target does not hold yet (NULL equal to NULL)."""
-    spark = batch.sparkSession
-    columns = batch.columns
-    rows = batch.distinct().withColumn(BUCKET, F.pmod(F.xxhash64(columns[0]), F.lit(buckets)).cast("int"))
-    if not has_table(spark, target):
-        create_bucketed(rows, target)
-        return
-    seen = spark.table(target).join(rows.select(BUCKET).distinct(), BUCKET, "left_semi")
-    on = [rows[c].eqNullSafe(seen[c]) for c in columns + [BUCKET]]
-    rows.join(seen, on, "left_anti").select(*columns, BUCKET).write.insertInto(target)
-
-
 def start_order_dedup(spark: SparkSession, tables_dir: str, target: str, name: str, trigger: dict | None = None) -> StreamingQuery:
-    stream = stream_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS)
-    return _start(stream, name, lambda batch, _id: append_new_distinct(batch, target), trigger=trigger)
+    """Rows not seen before go to the files of ``target``; the seen ones are kept in the state store."""
+    distinct = stream_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS).dropDuplicates()
+    writer = distinct.writeStream.queryName(name).format("parquet").option("path", table_location(spark, target))
+    return writer.option("checkpointLocation", progress_dir(spark, name)).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def streaming_order_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct order-header row once, however late its repeats arrive."""
     name = run_name("streaming_order_dedup", tables_dir)
     _run(start_order_dedup(spark, tables_dir, name, name))
-    return read_merged(name, spark)
+    schema = load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS).schema
+    return spark.read.schema(schema).parquet(table_location(spark, name))
+
+
+def merged_orders(name: str) -> MergedTable:
+    """The current version of each order."""
+    return MergedTable(name, ("order_id",), ORDER_TIE_BREAK)
 
 
 def start_order_upsert(spark: SparkSession, tables_dir: str, target: str, name: str, trigger: dict | None = None) -> StreamingQuery:
     stream = stream_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS)
-    return _start(stream, name, lambda batch, _id: merge_latest(batch, target, ["order_id"], ORDER_TIE_BREAK), trigger=trigger)
+    return _start(stream, name, lambda batch: _merge(batch, merged_orders(target)), trigger=trigger)
 
 
 def streaming_order_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-orders table maintained from the order stream."""
     name = run_name("streaming_order_upsert", tables_dir)
     _run(start_order_upsert(spark, tables_dir, name, name))
-    return read_merged(name, spark)
+    return merged_orders(name).read(spark)
 
 
 # --------------------------------------------------------------------------
 # Versions per status and UTC day of record time
 # --------------------------------------------------------------------------
 
+def status_counts(name: str) -> MergedTable:
+    return MergedTable(name, ("window_start", "status"), ("versions",))
+
+
 def start_order_status_counts(spark: SparkSession, tables_dir: str, target: str, name: str, trigger: dict | None = None) -> StreamingQuery:
     """Tumbling one-day windows of ``updated_at`` per status, in update mode.
 
@@ -103,7 +115,7 @@ def start_order_status_counts(spark: SparkSession, tables_dir: str, target: str,
     return _start(
         counts,
         name,
-        lambda batch, _id: merge_latest(batch, target, ["window_start", "status"], ["versions"], buckets=8),
+        lambda batch: _merge(batch, status_counts(target)),
         output_mode="update",
         trigger=trigger,
     )
@@ -112,7 +124,7 @@ def start_order_status_counts(spark: SparkSession, tables_dir: str, target: str,
 def streaming_order_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = run_name("streaming_order_status_counts", tables_dir)
     _run(start_order_status_counts(spark, tables_dir, name, name))
-    return read_merged(name, spark)
+    return status_counts(name).read(spark)
 
 
 # --------------------------------------------------------------------------
@@ -132,10 +144,19 @@ def daily_region_sales(current_orders: DataFrame, order_totals: DataFrame) -> Da
     )
 
 
-def _day_keys(current_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    """(region_id, order_date) of the given orders' current versions, dated ones only."""
+def daily_figures(name: str) -> MergedTable:
+    return MergedTable(f"{name}_daily", ("region_id", "order_date"))
+
+
+def order_totals(name: str) -> MergedTable:
+    """Sales and lines per order; the line count only grows."""
+    return MergedTable(f"{name}_lines", ("order_id",), ("lines",))
+
+
+def _day_keys(order_versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """(region_id, order_date) of the given orders' versions, dated ones only."""
     return (
-        current_orders.join(orders, "order_id", "left_semi")
+        order_versions.join(orders, "order_id", "left_semi")
         .where(F.col("order_date").isNotNull())
         .select(F.col("region_id").alias("_k_region"), F.col("order_date").alias("_k_date"))
     )
@@ -144,44 +165,42 @@ def _day_keys(current_orders: DataFrame, orders: DataFrame) -> DataFrame:
 def refresh_days(spark: SparkSession, name: str, keys: DataFrame) -> None:
     """Recompute the daily figures of ``keys`` from the two state tables and merge
     them into ``{name}_daily``; a key left without lines is stored with 0 lines."""
-    orders_table, lines_table = f"{name}_orders", f"{name}_lines"
-    if not (has_table(spark, orders_table) and has_table(spark, lines_table)):
+    orders, totals = merged_orders(f"{name}_orders"), order_totals(name)
+    if not (orders.exists(spark) and totals.exists(spark)):
         return
     keys = keys.distinct()
     on_key = (F.col("region_id").eqNullSafe(F.col("_k_region"))) & (F.col("order_date") == F.col("_k_date"))
-    current = read_merged(orders_table, spark).join(keys, on_key, "left_semi")
-    figures = daily_region_sales(current, read_merged(lines_table, spark))
+    current = orders.read(spark).join(keys, on_key, "left_semi")
+    figures = daily_region_sales(current, totals.read(spark))
     rows = keys.join(figures, on_key, "left").select(
         F.col("_k_region").alias("region_id"),
         F.col("_k_date").alias("order_date"),
         "sales",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-        F.lit(time.time_ns()).alias("_version"),
     )
-    merge_latest(rows, f"{name}_daily", ["region_id", "order_date"], ["_version"], buckets=16)
+    _merge(rows, daily_figures(name))
+
 
+def on_order_headers(batch: DataFrame, name: str) -> None:
+    """Merge order versions, then refresh every day that any stored version of these orders names.
 
-def _on_headers(batch: DataFrame, name: str) -> None:
-    spark = batch.sparkSession
-    orders_table = f"{name}_orders"
+    That includes the day an order counted under before, also when a stopped
+    batch is run again: old versions leave the table only after the refresh.
+    """
+    spark, orders = batch.sparkSession, merged_orders(f"{name}_orders")
     with _DAILY_LOCK:
-        ids = batch.select("order_id").distinct()
-        old_keys = None
-        if has_table(spark, orders_table):
-            checkpoint_root(spark)
-            # Days the orders counted under before this batch; saved before the merge rewrites them.
-            old_keys = _day_keys(read_merged(orders_table, spark), ids).checkpoint()
-        merge_latest(batch, orders_table, ["order_id"], ORDER_TIE_BREAK)
-        keys = _day_keys(read_merged(orders_table, spark), ids)
-        refresh_days(spark, name, keys if old_keys is None else keys.unionByName(old_keys))
-
-
-def _on_line_totals(batch: DataFrame, name: str) -> None:
-    spark = batch.sparkSession
+        orders.merge(batch)
+        refresh_days(spark, name, _day_keys(orders.versions(spark), batch.select("order_id")))
+        orders.compact(spark)
+
+
+def on_line_totals(batch: DataFrame, name: str) -> None:
+    """Merge the orders' line totals, then refresh the days of those orders."""
+    spark, orders = batch.sparkSession, merged_orders(f"{name}_orders")
     with _DAILY_LOCK:
-        merge_latest(batch, f"{name}_lines", ["order_id"], ["lines"])
-        if has_table(spark, f"{name}_orders"):
-            refresh_days(spark, name, _day_keys(read_merged(f"{name}_orders", spark), batch.select("order_id")))
+        _merge(batch, order_totals(name))
+        if orders.exists(spark):
+            refresh_days(spark, name, _day_keys(orders.versions(spark), batch.select("order_id")))
 
 
 def start_daily_region_sales(
@@ -204,21 +223,21 @@ def start_daily_region_sales(
     per_order = lines.groupBy("order_id").agg(
         F.sum(F.col("unit_price") * F.col("quantity")).alias("sales"), F.count(F.lit(1)).alias("lines")
     )
-    q1 = _start(headers, f"{name}_h", lambda batch, _id: _on_headers(batch, name), trigger=trigger)
-    q2 = _start(per_order, f"{name}_l", lambda batch, _id: _on_line_totals(batch, name), output_mode="update", trigger=trigger)
+    q1 = _start(headers, f"{name}_h", lambda batch: on_order_headers(batch, name), trigger=trigger)
+    q2 = _start(per_order, f"{name}_l", lambda batch: on_line_totals(batch, name), output_mode="update", trigger=trigger)
     return q1, q2
 
 
 def read_daily_region_sales(spark: SparkSession, name: str) -> DataFrame:
     """The maintained daily figures (days left without lines are hidden)."""
-    return read_merged(f"{name}_daily", spark).where(F.col("lines") > 0).drop("_version")
+    return daily_figures(name).read(spark).where(F.col("lines") > 0)
 
 
 def streaming_daily_region_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = run_name("streaming_daily_region_sales", tables_dir)
     for q in start_daily_region_sales(spark, tables_dir, name):
         _run(q)
-    if not has_table(spark, f"{name}_daily"):
+    if not daily_figures(name).exists(spark):
         return daily_region_sales(load_table(spark, tables_dir, "customer_orders", ORDER_COLUMNS).limit(0),
                                   spark.createDataFrame([], "order_id bigint, sales decimal(38,2), lines bigint"))
     return read_daily_region_sales(spark, name)
@@ -237,28 +256,34 @@ def task_completion(task_state: DataFrame) -> DataFrame:
     )
 
 
-def _on_tasks(batch: DataFrame, state_table: str, projects_table: str) -> None:
-    """Merge task versions into the task state, then recompute the projects the
-    batch's tasks belonged to before and after, and merge those counts."""
-    spark = batch.sparkSession
+def merged_tasks(name: str) -> MergedTable:
+    """The latest row of each task."""
+    return MergedTable(f"{name}_tasks", ("task_id",), ("updated_at", "status"))
+
+
+def project_counts(name: str) -> MergedTable:
+    return MergedTable(f"{name}_projects", ("project_id",))
+
+
+def on_tasks(batch: DataFrame, name: str) -> None:
+    """Merge task versions, then recount every project that any stored version of these tasks names.
+
+    That includes the project a task has left, also when a stopped batch is run
+    again: old versions leave the table only after the recount.
+    """
+    spark, tasks = batch.sparkSession, merged_tasks(name)
+    tasks.merge(batch)
     ids = batch.select("task_id").distinct()
-    old = None
-    if has_table(spark, state_table):
-        checkpoint_root(spark)
-        old = read_merged(state_table, spark).join(ids, "task_id", "left_semi").select("project_id").distinct().checkpoint()
-    merge_latest(batch, state_table, ["task_id"], ["updated_at", "status"])
-    state = read_merged(state_table, spark)
-    touched = state.join(ids, "task_id", "left_semi").select("project_id")
-    touched = (touched if old is None else touched.unionByName(old)).distinct()
-    counts = task_completion(state.join(touched, "project_id", "left_semi"))
+    touched = tasks.versions(spark).join(ids, "task_id", "left_semi").select("project_id").distinct()
+    counts = task_completion(tasks.read(spark).join(touched, "project_id", "left_semi"))
     rows = touched.join(counts, "project_id", "left").select(
         "project_id",
         F.coalesce(F.col("total_tasks"), F.lit(0)).alias("total_tasks"),
         F.coalesce(F.col("completed_tasks"), F.lit(0)).alias("completed_tasks"),
         "completion_percentage",
-        F.lit(time.time_ns()).alias("_version"),
     )
-    merge_latest(rows, projects_table, ["project_id"], ["_version"], buckets=16)
+    _merge(rows, project_counts(name))
+    tasks.compact(spark)
 
 
 def start_task_completion(spark: SparkSession, tables_dir: str, name: str, trigger: dict | None = None) -> StreamingQuery:
@@ -266,17 +291,17 @@ def start_task_completion(spark: SparkSession, tables_dir: str, name: str, trigg
     affected projects' counts into ``{name}_projects``, batch by batch.  A task
     moving between projects is taken off its old project in the same batch."""
     stream = stream_table(spark, tables_dir, "tasks", TASK_COLUMNS)
-    return _start(stream, name, lambda batch, _id: _on_tasks(batch, f"{name}_tasks", f"{name}_projects"), trigger=trigger)
+    return _start(stream, name, lambda batch: on_tasks(batch, name), trigger=trigger)
 
 
 def read_task_completion(spark: SparkSession, name: str) -> DataFrame:
-    return read_merged(f"{name}_projects", spark).where(F.col("total_tasks") > 0).drop("_version")
+    return project_counts(name).read(spark).where(F.col("total_tasks") > 0)
 
 
 def streaming_task_completion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = run_name("streaming_task_completion", tables_dir)
     _run(start_task_completion(spark, tables_dir, name))
-    if not has_table(spark, f"{name}_projects"):
+    if not project_counts(name).exists(spark):
         return task_completion(load_table(spark, tables_dir, "tasks", TASK_COLUMNS).limit(0))
     return read_task_completion(spark, name)
 
@@ -312,50 +337,58 @@ def budget_alerts(claims: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def refresh_alerts(batch: DataFrame, batch_id: int, claims_table: str, alerts_table: str, projects: DataFrame) -> None:
+def stored_claims(name: str) -> MergedTable:
+    return MergedTable(f"{name}_claims", ("expense_id",), ("submitted_at",))
+
+
+def stored_alerts(name: str) -> MergedTable:
+    """The newest finding per project; one without an alert time says that there is no alert."""
+    return MergedTable(f"{name}_alerts", ("project_id",))
+
+
+def refresh_alerts(batch: DataFrame, name: str, projects: DataFrame) -> None:
     """Store the batch's new claims (one per expense_id), then recompute the alert
     of every project the batch touched whose alert can change, and merge it
-    into the alerts table.
+    into the alerts.
 
-    Recomputed rows carry the batch id and the newest batch wins, so a late
-    claim that moves a project's first crossing replaces the earlier alert; a
-    touched project without a crossing gets a row with no alert time, which
-    hides any alert stored for it before.  Replaying a batch writes the same rows.
+    The newest finding wins, so a late claim that moves a project's first
+    crossing replaces the earlier alert; a touched project without a crossing
+    gets a row with no alert time, which hides any alert stored for it before.
     """
-    spark = batch.sparkSession
-    merge_latest(batch, claims_table, ["expense_id"], ["submitted_at"])
+    spark, claims, alerts = batch.sparkSession, stored_claims(name), stored_alerts(name)
+    _merge(batch, claims)
     usable = batch.where(F.col("project_id").isNotNull() & F.col("expense_amount").isNotNull())
     earliest = usable.groupBy("project_id").agg(F.min(F.struct("submitted_at", "expense_id")).alias("_first_new"))
-    if has_table(spark, alerts_table):
+    if alerts.exists(spark):
         # A project that already alerted keeps its alert unless a claim ordered before it arrives.
-        stored = read_merged(alerts_table, spark).where(F.col("alert_at").isNotNull()).select(
+        stored = read_spend_alerts(spark, name).select(
             "project_id", F.struct(F.col("alert_at").alias("submitted_at"), "expense_id").alias("_alert")
         )
         earliest = earliest.join(stored, "project_id", "left").where(
             F.col("_alert").isNull() | (F.col("_first_new") < F.col("_alert"))
         )
     touched = earliest.select("project_id")
-    claims = read_merged(claims_table, spark).join(touched, "project_id", "left_semi")
-    alerts = budget_alerts(claims, projects.join(touched, "project_id", "left_semi"))
-    versioned = touched.join(alerts, "project_id", "left").withColumn("_version", F.lit(batch_id).cast("bigint"))
-    merge_latest(versioned, alerts_table, ["project_id"], ["_version"], buckets=8)
+    touched_claims = claims.read(spark).join(touched, "project_id", "left_semi")
+    found = budget_alerts(touched_claims, projects.join(touched, "project_id", "left_semi"))
+    _merge(touched.join(found, "project_id", "left"), alerts)
+
+
+def read_spend_alerts(spark: SparkSession, name: str) -> DataFrame:
+    return stored_alerts(name).read(spark).where(F.col("alert_at").isNotNull())
 
 
 def start_project_spend_alerts(spark: SparkSession, tables_dir: str, name: str, trigger: dict | None = None) -> StreamingQuery:
     stream = stream_table(spark, tables_dir, "expenses", ["expense_id", "project_id", "expense_amount", "submitted_at"])
     projects = load_table(spark, tables_dir, "projects", ["project_id", "budget"])
-    return _start(
-        stream, name, lambda batch, batch_id: refresh_alerts(batch, batch_id, f"{name}_claims", f"{name}_alerts", projects), trigger=trigger
-    )
+    return _start(stream, name, lambda batch: refresh_alerts(batch, name, projects), trigger=trigger)
 
 
 def streaming_project_spend_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = run_name("streaming_project_spend_alerts", tables_dir)
     _run(start_project_spend_alerts(spark, tables_dir, name))
-    alerts = f"{name}_alerts"
-    if not has_table(spark, alerts):
+    if not stored_alerts(name).exists(spark):
         return budget_alerts(load_table(spark, tables_dir, "expenses").limit(0), load_table(spark, tables_dir, "projects"))
-    return read_merged(alerts, spark).where(F.col("alert_at").isNotNull()).drop("_version")
+    return read_spend_alerts(spark, name)
 
 
 # --------------------------------------------------------------------------

@@ -5,11 +5,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bizmarts.plans.orders import ORDER_COLUMNS, current_orders_model
 from bizmarts.plans.projects import project_task_progress
 from bizmarts.sources import load_table
+from bizmarts.sources.upsert import MergedTable
 from bizmarts.streaming import jobs as J
 from compare import assert_same_rows
 from table_data import sf_dir
@@ -55,7 +57,7 @@ def test_out_of_order_files_and_restart(spark):
     for i, p in enumerate([2, 0, 1, 0]):
         parts.where(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(folder)
         J.start_order_upsert(spark, landing, name, name).awaitTermination()
-    got = spark.table(name).drop("_bucket")
+    got = J.merged_orders(name).read(spark)
     want = current_orders_model(orders)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -119,6 +121,46 @@ def test_spend_alert_moves_when_an_earlier_claim_arrives_late(spark):
             os.path.join(landing, "expenses.parquet")
         )
         J.start_project_spend_alerts(spark, landing, name).awaitTermination()
-        r = J.read_merged(f"{name}_alerts", spark).where(F.col("alert_at").isNotNull()).collect()
+        r = J.read_spend_alerts(spark, name).collect()
         seen.append((r[0].expense_id, float(r[0].total_at_alert)))
     assert seen == [(3, 120.0), (3, 120.0), (2, 110.0)]
+
+
+def _stop_once(monkeypatch, table_name):
+    """Let the next merge into ``table_name`` fail before it writes."""
+    merge, stopped = MergedTable.merge, []
+
+    def stopping(self, batch):
+        if self.name == table_name and not stopped:
+            stopped.append(True)
+            raise RuntimeError("stopped")
+        merge(self, batch)
+
+    monkeypatch.setattr(MergedTable, "merge", stopping)
+
+
+def test_order_leaves_its_old_day_after_a_stop(spark, monkeypatch):
+    """Made-up order that moves from region 1 to 2; the job stops between storing the order and the figures."""
+    name, day = "daily_stop_test", dt.date(2024, 1, 1)
+    schema = "order_id bigint, customer_id bigint, region_id bigint, order_date date, status string, updated_at timestamp"
+    J.on_line_totals(spark.sql("SELECT 1L order_id, CAST(5 AS DECIMAL(38,2)) sales, 2L lines"), name)
+    J.on_order_headers(spark.createDataFrame([(1, 1, 1, day, "Pending", dt.datetime(2024, 1, 1))], schema), name)
+    moved = spark.createDataFrame([(1, 1, 2, day, "Shipped", dt.datetime(2024, 1, 2))], schema)
+    _stop_once(monkeypatch, f"{name}_daily")
+    with pytest.raises(RuntimeError):
+        J.on_order_headers(moved, name)
+    J.on_order_headers(moved, name)
+    assert [(r.region_id, r.lines) for r in J.read_daily_region_sales(spark, name).collect()] == [(2, 2)]
+
+
+def test_task_leaves_its_old_project_after_a_stop(spark, monkeypatch):
+    """Made-up task that moves from project 1 to 2; the job stops between storing the task and the counts."""
+    name = "task_stop_test"
+    schema = "task_id bigint, project_id bigint, assigned_to bigint, status string, updated_at timestamp"
+    J.on_tasks(spark.createDataFrame([(1, 1, 5, "Open", dt.datetime(2024, 1, 1))], schema), name)
+    moved = spark.createDataFrame([(1, 2, 5, "Completed", dt.datetime(2024, 1, 2))], schema)
+    _stop_once(monkeypatch, f"{name}_projects")
+    with pytest.raises(RuntimeError):
+        J.on_tasks(moved, name)
+    J.on_tasks(moved, name)
+    assert [(r.project_id, r.completed_tasks) for r in J.read_task_completion(spark, name).collect()] == [(2, 1)]
