@@ -168,6 +168,25 @@ def test_duplicate_matching_matches_brute_force(spark):
     assert usual[3].keeper_id == 1 and usual[3].match_rule == "name" and usual[3].group_size == 3 and 10 in usual
 
 
+def test_duplicate_matching_finds_misspelled_names(spark):
+    # Made-up customers: three misspellings without an email, one of them near two people's names.
+    rows = [
+        (1, "Martina", "Schneider", "m.schneider@x.example"),
+        (2, "Martina", "Schnieder", None),
+        (3, "Martina", "Schneder", " "),
+        (4, "Robert", "Hansen", "r.hansen@x.example"),
+        (5, "Robert", "Jansen", "r.jansen@x.example"),
+        (6, "Robert", "Kansen", None),
+        (7, "Martina", "Schneider", "M.Schneider@x.example"),
+    ]
+    df = spark.createDataFrame(rows, "customer_id bigint, first_name string, last_name string, email string")
+    got = {r.customer_id: r for r in M.customer_duplicate_matching(df).collect()}
+    assert {i: (r.keeper_id, r.match_rule, r.group_size) for i, r in got.items()} == {
+        1: (1, "email", 4), 7: (1, "email", 4), 2: (1, "spelling", 4), 3: (1, "spelling", 4)
+    }
+    assert got[1].match_score == 1.0 and 0 < got[2].match_score < 1 and got[2].name_similarity < 1
+
+
 def test_fold_accents(spark):
     out = spark.createDataFrame([("núñez çé",)], "s string").select(fold_accents(F.col("s"))).first()[0]
     assert out == "nunez ce"
