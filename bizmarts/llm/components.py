@@ -3,7 +3,7 @@
 Each task first merges its own links, so long chains and repeated links shrink
 before any shuffle.  Then every node's links are moved to its smallest
 neighbour, in turn over all neighbours and over smaller ones only, until
-nothing changes; that takes about log(n) passes.  Every pass is checkpointed, so
+all nodes are linked with their component's smallest; that takes about log(n) passes.  Every pass is checkpointed, so
 a lost executor costs one pass at most.  A node with very many links is never
 gathered in one place: its minimum is combined per task and joined back.
 """
@@ -82,6 +82,12 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     return links.join(least, "a").select(_pairs(("b", "m"), ("a", "m")))
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node with a link down has one only, and no link leads on from where it ends."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")), F.struct(F.col("b").alias("node"), F.lit(0).alias("down")))))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("end")).where("down > 1 or (down = 1 and end = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest member) for every node of ``links`` (two BIGINT columns).
 
@@ -90,13 +96,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     pairs = links.toDF("a", "b").where("a != b")
     known = pairs.mapInArrow(_merge_within_task, "a bigint, b bigint").checkpoint()
-    state = known.agg(F.count("a"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
-    while state[0]:
+    while not _all_stars(known):
         larger = _to_smallest(known.select(_pairs(("a", "b"), ("b", "a")))).where("a > b").distinct()
         known = _to_smallest(larger).where("a > b").distinct().checkpoint()
-        before, state = state, known.agg(F.count("a"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
         free_finished_shuffles(links.sparkSession)
-        if state == before:
-            break
     roots = known.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return known.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
