@@ -7,16 +7,14 @@ in a tree share a long prefix.  Where few signatures share the first three
 bytes, all of them are compared; where many do, the order below sets the
 depth, and each is compared with the nearest ones, which share the most.
 
-Candidates are confirmed on their full shingle sets.  A first pass confirms
-every class's most similar neighbour and one common neighbour of its region,
-which joins most large groups of copies.  Later passes look further, at
-candidates in other components: of two components, the smaller one's classes
-try their most similar candidates.  The passes end when one
-finds no new link.  The number of confirmed pairs so stays near the number of
-documents, whatever the size of a group.
-
-Two sets with a similarity of 0.8 share three leading bytes in at least one
-tree with a probability above 0.9999; more similar ones more often.
+Candidates are confirmed on their full shingle sets.  The forest only joins most
+large groups of copies early: every class tries its most similar neighbour and
+one common neighbour of its region.  All other links are found exactly: two sets
+that are similar enough share one of their rarest shingles, so classes in
+different components are joined by those.  Where a large group would make that
+join large, classes outside it first try one of its members per shingle.  The
+number of confirmed pairs so stays near the number of documents, whatever the
+size of a group.
 
 Edge cases: a document without words (null, empty or blank text) is linked with
 nothing.  One with fewer words than a shingle has its whole word sequence as its
@@ -31,24 +29,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizmarts.llm.columns import with_text_columns
 from bizmarts.llm.components import connected_components, free_finished_shuffles
-from bizmarts.llm.hashing import BLANKS, Words, distinct_per_text, mix, shingles
+from bizmarts.llm.hashing import BLANKS, SET_BITS, Words, chunks, distinct_per_text, mix, shingles
 from bizmarts.sources.storage import checkpoint_root
 
 HASHES, TREES, DEPTH = 48, 16, 3
 #: Signatures that agree in fewer places belong to sets with a similarity below 0.8 (by five standard deviations).
 LEAST_AGREEING = 25
-#: Rows of a sorted tree that each row is compared with, in the first and in later passes.
-NEAR, WIDE = 8, 256
-#: Candidates in other components that a class tries per pass, over all trees.
-TRIES = 12
+#: Rows of a sorted tree that each row is compared with.
+NEAR = 8
+#: Rows per shingle, on average, above which classes try single members of large groups before all pairs.
+CROWD = 100
 #: Bits of the fixed-size filter for documents whose sets are needed.
 FILTER_BITS = 1 << 25
+#: Bits of a shingle that its rank is kept by, and documents whose shingles are counted for the ranks.
+RANK_BITS, RANKED_DOCS = 20, 20_000
 
 SIGNATURE = T.StructType(
     [T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.LongType()), T.StructField("signature", T.BinaryType())]
@@ -94,27 +94,12 @@ def _sorted_trees(classes: DataFrame) -> DataFrame:
     step = HASHES // TREES
     turned = F.concat(F.expr(f"substring(signature, tree * {step} + 1, {HASHES})"), F.expr(f"substring(signature, 1, tree * {step})"))
     trees = classes.withColumn("tree", F.explode(F.array(*[F.lit(t).cast("tinyint") for t in range(TREES)])))
-    rows = trees.select("tree", turned.alias("path"), "set_key", "component", "members")
+    rows = trees.select("tree", turned.alias("path"), "set_key")
     return rows.repartitionByRange("tree", "path").sortWithinPartitions("tree", "path")
 
 
-def _most_similar(found: list[tuple[np.ndarray, ...]], key: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The TRIES most similar of the found pairs for each row of the smaller component."""
-    i, j, agree = (np.concatenate(x) for x in zip(*found))
-    swap = (members[j] < members[i]) | ((members[j] == members[i]) & (key[j] < key[i]))
-    row, other = np.where(swap, j, i), np.where(swap, i, j)
-    order = np.lexsort((key[other], -agree, row))
-    row, other, agree = row[order], other[order], agree[order]
-    keep = np.ones(len(row), bool)
-    keep[TRIES:] = row[TRIES:] != row[:-TRIES]
-    return key[row[keep]], key[other[keep]], agree[keep]
-
-
-def _neighbours(sorted_trees: DataFrame, reach: int, tried: DataFrame | None = None) -> DataFrame:
-    """Pairs of classes in different components that stand near each other in a tree and agree in enough
-    places: the TRIES most similar for each class of the smaller component that are not among ``tried``.
-    Without ``tried``: for each class its most similar neighbour, and the first of its region."""
-    best_only = tried is None
+def _neighbours(sorted_trees: DataFrame) -> DataFrame:
+    """For each class its most similar neighbour in the trees, and the first of its region, if they agree in enough places."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -125,47 +110,45 @@ def _neighbours(sorted_trees: DataFrame, reach: int, tried: DataFrame | None = N
                 continue
             path = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(n, HASHES)
             tree = batch.column(0).to_numpy().astype(np.int64)
-            key, component, members = (batch.column(k).to_numpy() for k in (2, 3, 4))
+            key = batch.column(2).to_numpy()
             region = (tree << 24) | (path[:, 0].astype(np.int64) << 16) | (path[:, 1].astype(np.int64) << 8) | path[:, 2]
             new = len(held[0]) if held else 0
             if held:
-                path, region, key, component, members = (np.concatenate(x) for x in zip(held, (path, region, key, component, members)))
+                path, region, key = (np.concatenate(x) for x in zip(held, (path, region, key)))
             found = []
-            for k in range(1, min(reach, len(key) - 1) + 1):
+            for k in range(1, min(NEAR, len(key) - 1) + 1):
                 at = np.flatnonzero(region[k:] == region[:-k])
                 if not len(at):
                     break
-                at = at[(at + k >= new) & (component[at] != component[at + k])]
+                at = at[at + k >= new]
                 agree = (path[at] == path[at + k]).sum(axis=1)
                 close = agree >= LEAST_AGREEING
-                found.append((at[close], at[close] + k, agree[close]))
-            found = [_most_similar(found, key, members)] if found and not best_only else [(key[i], key[j], n) for i, j, n in found]
-            if best_only:
-                begins = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
-                first = np.repeat(begins, np.diff(np.append(begins, len(region))))
-                heads, head_path = key[first], path[first]
-                if head_region is not None:
-                    again = region == head_region
-                    heads, head_path = np.where(again, head[0], heads), np.where(again[:, None], head[1], head_path)
-                at = np.arange(new, len(key))
-                agree = (path[at] == head_path[at]).sum(axis=1)
-                close = (agree >= LEAST_AGREEING) & (heads[at] != key[at])
-                found.append((key[at[close]], heads[at[close]], np.full(close.sum(), -1)))
-                head, head_region = (heads[-1], head_path[-1]), region[-1]
-            if found:
-                a, b, agree = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
-            held = tuple(x[-reach:] for x in (path, region, key, component, members))
+                found.append((key[at[close]], key[at[close] + k], agree[close]))
+            begins = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
+            first = np.repeat(begins, np.diff(np.append(begins, len(region))))
+            heads, head_path = key[first], path[first]
+            if head_region is not None:
+                again = region == head_region
+                heads, head_path = np.where(again, head[0], heads), np.where(again[:, None], head[1], head_path)
+            at = np.arange(new, len(key))
+            agree = (path[at] == head_path[at]).sum(axis=1)
+            close = (agree >= LEAST_AGREEING) & (heads[at] != key[at])
+            found.append((key[at[close]], heads[at[close]], np.full(close.sum(), -1)))
+            head, head_region = (heads[-1], head_path[-1]), region[-1]
+            a, b, agree = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(agree.astype(np.int32))], names=["a", "b", "agree"])
+            held = tuple(x[-NEAR:] for x in (path, region, key))
 
     pairs = sorted_trees.mapInArrow(compare, "a bigint, b bigint, agree int")
-    if best_only:
-        near = pairs.where("agree >= 0")
-        both = near.union(near.select("b", "a", "agree")).union(pairs.where("agree < 0"))
-        pairs = both.groupBy("a", F.expr("agree < 0").alias("head")).agg(F.max(F.struct("agree", F.expr("-b"), "b")).alias("best")).select("a", "best.b")
-    else:
-        place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agree"), "b"))
-        pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti").withColumn("place", place).where(F.col("place") <= TRIES)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    near = pairs.where("agree >= 0")
+    both = near.union(near.select("b", "a", "agree")).union(pairs.where("agree < 0"))
+    pairs = both.groupBy("a", F.expr("agree < 0").alias("head")).agg(F.max(F.struct("agree", F.expr("-b"), "b")).alias("best")).select("a", "best.b")
+    return _ordered(pairs, "a", "b")
+
+
+def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Every pair once, its smaller key first."""
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
 def _filter_of(keys: DataFrame) -> np.ndarray:
@@ -203,6 +186,102 @@ def _confirmed(docs: DataFrame, text: str, width: int, percent: int, pairs: Data
     return shared.where(F.col("both") * 100 >= (F.col("total") - F.col("both")) * percent).select("a", "b")
 
 
+def _shingle_ranks(docs: DataFrame, text: str, width: int, n_docs: int) -> np.ndarray:
+    """How common shingles are, from 0 to 255 by their last RANK_BITS bits.
+
+    The ranks only order shingles, so that few sets share their first ones; any order finds the same
+    links.  Counts of some documents are therefore enough.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << RANK_BITS, np.int64)
+        for batch in batches:
+            for _, texts in chunks(batch.column(0)):
+                n += np.bincount((_sets(texts, width)[0] & np.uint64(len(n) - 1)).astype(np.int64), minlength=len(n))
+        spot = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(spot.astype(np.int32)), pa.array(n[spot])], names=["spot", "n"])
+
+    some = docs.select(F.col(text).cast("string").alias("t")).sample(min(1.0, RANKED_DOCS / max(n_docs, 1)), seed=1)
+    found = some.mapInArrow(count, "spot int, n bigint").groupBy("spot").agg(F.sum("n").alias("n")).toArrow()
+    ranks = np.zeros(1 << RANK_BITS, np.uint8)
+    ranks[found.column("spot").to_numpy()] = np.minimum(255, 8 * np.log2(found.column("n").to_numpy() + 1.0))
+    return ranks
+
+
+def _rarest_shingles(docs: DataFrame, text: str, width: int, percent: int, n_docs: int) -> DataFrame:
+    """Per class: ``n`` (the size of its set) and its rarest shingles in order, one more than a similar set may lack."""
+    shared = docs.sparkSession.sparkContext.broadcast(_shingle_ranks(docs, text, width, n_docs))
+
+    def make():
+        ranks = shared.value
+
+        def build(texts: pa.Array) -> list[pa.Array]:
+            sets, bounds, keys = _sets(texts, width)
+            size = np.diff(bounds)
+            of = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+            rank = ranks[sets & np.uint64(len(ranks) - 1)].astype(np.uint64)
+            order = np.argsort((of << np.uint64(SET_BITS)) | (rank << np.uint64(SET_BITS - 8)) | (sets >> np.uint64(8)), kind="stable")
+            taken = np.where(size > 0, size - (size * percent + 99) // 100 + 1, 0)
+            first = np.arange(len(sets)) - np.repeat(bounds[:-1], size) < np.repeat(taken, size)
+            items = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(sets[order][first].view(np.int64)))
+            return [pa.array(keys), pa.array(size, pa.int64()), items]
+
+        return build
+
+    fields = T.StructType([T.StructField("set_key", T.LongType()), T.StructField("n", T.LongType()), T.StructField("rarest", T.ArrayType(T.LongType()))])
+    return with_text_columns(docs, text, make, fields, keep=[]).where("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.first("rarest").alias("rarest"))
+
+
+def _rows_between(rarest: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rarest shingles of all classes, a row each, as far as several components hold them.
+
+    ``at`` is the shingle's place in its set, ``held`` the number of its rows, ``largest`` the component
+    with most of them and ``hub`` a class of that component.
+    """
+    placed = rarest.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    rows = placed.select("set_key", "component", "n", F.posexplode("rarest").alias("at", "shingle"))
+    parts = rows.groupBy("shingle", "component").agg(F.count("at").alias("part"), F.min(F.struct("at", "n", "set_key")).alias("first"))
+    most = F.max(F.struct("part", "component", "first")).alias("most")
+    several = parts.groupBy("shingle").agg(most, F.sum("part").alias("held"), F.count("part").alias("components")).where("components > 1")
+    return rows.join(several.select("shingle", "held", F.col("most.component").alias("largest"), F.col("most.first").alias("hub")), "shingle")
+
+
+def _early(a: str, b: str, percent: int) -> Column:
+    """Whether a shingle stands so early in both sets that, as their first common one, enough others can follow."""
+    common = F.expr(f"(({a}.n + {b}.n) * {percent} + {99 + percent}) div {100 + percent}")
+    return (F.col(f"{a}.at") + common <= F.col(f"{a}.n")) & (F.col(f"{b}.at") + common <= F.col(f"{b}.n"))
+
+
+def _pairs_between(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes in different components that can reach the similarity.
+
+    A shingle's rows in its largest component are joined only with those outside it.
+    """
+    a, b = rows.where("component != largest").alias("a"), rows.alias("b")
+    once = F.expr("b.component = b.largest or a.set_key < b.set_key")
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & once & _early("a", "b", percent))
+    return _ordered(pairs, "a.set_key", "b.set_key")
+
+
+def _remaining_links(docs: DataFrame, text: str, width: int, percent: int, n_docs: int, groups: DataFrame) -> DataFrame:
+    """``groups`` (set_key, component) merged by every link between different components."""
+    rarest = _rarest_shingles(docs, text, width, percent, n_docs).checkpoint()
+    by_hubs = True
+    while True:
+        rows = _rows_between(rarest, groups).checkpoint()
+        outside = rows.where("component != largest")
+        by_hubs = by_hubs and (outside.agg(F.avg("held")).first()[0] or 0) > CROWD
+        pairs = _ordered(outside.alias("a").where(_early("a", "hub", percent)), "set_key", "hub.set_key") if by_hubs else _pairs_between(rows, percent)
+        more = _confirmed(docs, text, width, percent, pairs.checkpoint()).checkpoint()
+        found = not more.isEmpty()
+        if found:
+            groups = connected_components(groups.select("set_key", "component").union(more)).withColumnRenamed("node", "set_key").checkpoint()
+        free_finished_shuffles(docs.sparkSession)
+        if not by_hubs:
+            return groups
+        by_hubs = found
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 2, percent: int = 80) -> DataFrame:
     """Per document: its id, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
@@ -214,24 +293,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
     classes = classes.checkpoint()
 
-    alone = classes.select("signature", "set_key", F.col("set_key").alias("component"), F.lit(1).cast("bigint").alias("members"))
-    tried = _neighbours(_sorted_trees(alone), NEAR).checkpoint()
+    tried = _neighbours(_sorted_trees(classes)).checkpoint()
     links = _confirmed(docs, text, width, percent, tried).checkpoint()
     free_finished_shuffles(docs.sparkSession)
-    while True:
-        groups = connected_components(links).withColumnRenamed("node", "set_key").checkpoint()
-        sizes = groups.groupBy("component").agg(F.count("set_key").alias("members"))
-        placed = classes.join(groups.join(sizes, "component"), "set_key", "left").select(
-            "signature", "set_key", F.coalesce("component", "set_key").alias("component"), F.coalesce("members", F.lit(1)).alias("members")
-        )
-        both = tried.union(tried.select("b", "a"))
-        rest = _neighbours(_sorted_trees(placed), WIDE, both).checkpoint()
-        free_finished_shuffles(docs.sparkSession)
-        more = _confirmed(docs, text, width, percent, rest).checkpoint()
-        if more.isEmpty():
-            break
-        links, tried = groups.select("set_key", "component").union(more), tried.union(rest)
-        free_finished_shuffles(docs.sparkSession)
+    groups = connected_components(links).withColumnRenamed("node", "set_key").checkpoint()
+    groups = _remaining_links(docs, text, width, percent, signed.count(), groups)
 
     grouped = classes.join(groups, "set_key").select("set_key", "component", "first_id")
     names = grouped.groupBy("component").agg(F.min("first_id").alias("linked_id"))

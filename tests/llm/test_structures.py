@@ -59,6 +59,26 @@ def test_near_duplicates_match_all_pairs(spark):
         ]
 
 
+def _own(name, n):
+    return [f"{name}x{i}" for i in range(n)]
+
+
+def _wrong_components(spark, texts, expected):
+    """Ids of documents whose component isn't the expected one (their own id unless told)."""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    return [r.doc_id for r in near_duplicate_groups(docs, width=1).collect() if r.component_id != expected.get(r.doc_id, r.doc_id)]
+
+
+def test_the_only_link_within_a_template_is_found(spark):
+    texts, expected = [], {}
+    for f in range(8):  # 150 texts of one template: all pairs are 76 % alike but one, which is 80 % alike
+        texts += [_own(f"t{f}", 190) + _own(f"f{f}d{d}", 30) for d in range(150)]
+        a, b = len(texts) - 100, len(texts) - 1 - 9 * f
+        texts[b][-6:] = texts[a][-6:]
+        expected[b] = a
+    assert _wrong_components(spark, texts, expected) == []
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
