@@ -79,6 +79,13 @@ def test_the_only_link_within_a_template_is_found(spark):
     assert _wrong_components(spark, texts, expected) == []
 
 
+def test_a_single_link_into_a_large_group_is_found(spark):
+    texts = [_own("g", 200) + _own(f"m{d}", 10) for d in range(1500)]
+    for k in range(20):  # each is 81 % like one text of the group, and 73 % like all others
+        texts.append(_own("g", 170) + _own(f"m{70 * k + 9}", 10) + _own(f"o{k}", 12))
+    assert _wrong_components(spark, texts, dict.fromkeys(range(len(texts)), 0)) == []
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
