@@ -1,4 +1,4 @@
-"""A small gated recurrent network that predicts the next of a fixed list of words.
+"""A small gated recurrent network that predicts the next of a list of frequent words.
 
 The output is factored: first a word's class, then the word within it.  Words
 outside the list share one last class.  Training runs backwards through a fixed
@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 
-STATE, CLASSES, CLASS_WORDS = 24, 32, 32
-LISTED = CLASSES * CLASS_WORDS
-#: Number of every word outside the list; the end of a text is number 0.
-REST, END = LISTED, 0
-WINDOW, LANES = 32, 64
+STATE = 24
+#: Number of the end of a text.
+END = 0
+WINDOW, LANES = 32, 256
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -27,17 +26,20 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 class RecurrentModel:
-    def __init__(self, seed: int = 0):
+    """``size`` classes of ``size`` words each; ``rest`` is the number of every word outside the list."""
+
+    def __init__(self, size: int, seed: int = 0):
+        self.size, self.rest = size, size * size
         rng = np.random.default_rng(seed)
         draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
         self.p = {
-            "x": draw(LISTED + 1, 3 * STATE),
+            "x": draw(self.rest + 1, 3 * STATE),
             "gates": draw(STATE, 2 * STATE),
             "new": draw(STATE, STATE),
-            "classes": draw(STATE, CLASSES + 1),
-            "class_bias": np.zeros(CLASSES + 1, np.float32),
-            "words": draw(CLASSES, STATE, CLASS_WORDS),
-            "word_bias": np.zeros((CLASSES, CLASS_WORDS), np.float32),
+            "classes": draw(STATE, size + 1),
+            "class_bias": np.zeros(size + 1, np.float32),
+            "words": draw(size, STATE, size),
+            "word_bias": np.zeros((size, size), np.float32),
         }
 
     def step(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -49,12 +51,12 @@ class RecurrentModel:
         return h + z * (n - h), z, r, n
 
     def log_probabilities(self, h: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Natural log probability of each word (of its class only, for REST) after each state."""
-        group = words // CLASS_WORDS
+        """Natural log probability of each word (of its class only, for ``rest``) after each state."""
+        group = words // self.size
         found = _log_softmax(h @ self.p["classes"] + self.p["class_bias"])[np.arange(len(words)), group]
-        for c, at in _by_class(group):
+        for c, at in _by_class(group, self.size):
             logs = _log_softmax(h[at] @ self.p["words"][c] + self.p["word_bias"][c])
-            found[at] += logs[np.arange(len(at)), words[at] % CLASS_WORDS]
+            found[at] += logs[np.arange(len(at)), words[at] % self.size]
         return found
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -86,35 +88,46 @@ class RecurrentModel:
         out[order] = total
         return out
 
-    def train(self, stream: np.ndarray, epochs: int = 3, rate: float = 0.01, least_windows: int = 400) -> None:
-        """Fit to one long stream of texts, each closed by END, cut into LANES parallel lanes.
-
-        It starts from the words' frequencies, and repeats a short stream more often.
-        """
-        counts = np.bincount(stream, minlength=LISTED + 1) + 0.1
-        words = counts[:LISTED].reshape(CLASSES, CLASS_WORDS)
+    def start(self, counts: np.ndarray) -> None:
+        """Begin with the frequency of every word, given by number."""
+        counts = counts + 0.1
+        words = counts[: self.rest].reshape(self.size, self.size)
         self.p["word_bias"][:] = np.log(words)
-        self.p["class_bias"][:] = np.log(np.append(words.sum(axis=1), counts[REST]))
-        steps = len(stream) // LANES
-        if steps < 2:
-            return
-        epochs = max(epochs, -(-least_windows // -(-steps // WINDOW)))
-        lanes = np.concatenate([np.full((LANES, 1), END), stream[: LANES * steps].reshape(LANES, steps)], axis=1)
-        mean = {k: np.zeros_like(v) for k, v in self.p.items()}
-        spread = {k: np.zeros_like(v) for k, v in self.p.items()}
-        count, all_windows = 0, epochs * -(-steps // WINDOW)
-        for _ in range(epochs):
-            state = np.zeros((LANES, STATE), np.float32)
-            for start in range(0, steps, WINDOW):
-                window = lanes[:, start : start + WINDOW + 1]
-                gradient, state = self._gradient(window, state)
-                count += 1
-                step = rate * (1 - 0.9 * count / all_windows)
-                for k, g in gradient.items():
-                    g = np.clip(g / window.size, -1, 1)
-                    mean[k] += 0.1 * (g - mean[k])
-                    spread[k] += 0.01 * (g * g - spread[k])
-                    self.p[k] -= step * (mean[k] / (1 - 0.9**count)) / (np.sqrt(spread[k] / (1 - 0.99**count)) + 1e-7)
+        self.p["class_bias"][:] = np.log(np.append(words.sum(axis=1), counts[self.rest]))
+        self.forget_steps()
+
+    def forget_steps(self) -> None:
+        """Drop the running means of the gradients, after the weights were replaced."""
+        self.mean = {k: np.zeros_like(v) for k, v in self.p.items()}
+        self.spread = {k: np.zeros_like(v) for k, v in self.p.items()}
+        self.count = 0
+
+    def train(self, stream: np.ndarray, rate: float) -> None:
+        """One pass over a stream of texts, each closed by END, cut into parallel lanes; the last lane is filled up with ends."""
+        lanes = min(LANES, 1 + len(stream) // (4 * WINDOW))
+        steps = -(-len(stream) // lanes)
+        stream = np.append(stream, np.full(lanes * steps - len(stream), END))
+        cut = np.concatenate([np.full((lanes, 1), END), stream.reshape(lanes, steps)], axis=1)
+        state = np.zeros((lanes, STATE), np.float32)
+        for start in range(0, steps, WINDOW):
+            window = cut[:, start : start + WINDOW + 1]
+            gradient, state = self._gradient(window, state)
+            self.count += 1
+            for k, g in gradient.items():
+                g = np.clip(g / window.size, -1, 1)
+                self.mean[k] += 0.1 * (g - self.mean[k])
+                self.spread[k] += 0.01 * (g * g - self.spread[k])
+                self.p[k] -= rate * (self.mean[k] / (1 - 0.9**self.count)) / (np.sqrt(self.spread[k] / (1 - 0.99**self.count)) + 1e-7)
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        at = 0
+        for k, v in self.p.items():
+            self.p[k] = flat[at : at + v.size].reshape(v.shape).astype(np.float32)
+            at += v.size
+        self.forget_steps()
 
     def _gradient(self, window: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of one window's negative log probability, and the state to go on from."""
@@ -126,19 +139,19 @@ class RecurrentModel:
             states.append(after)
             h = after
         every, words = np.concatenate(states), window[:, 1:].T.ravel()
-        group = words // CLASS_WORDS
+        group = words // self.size
         g = {k: np.zeros_like(v) for k, v in p.items()}
         error = np.exp(_log_softmax(every @ p["classes"] + p["class_bias"]))
         error[np.arange(len(words)), group] -= 1
         g["classes"], g["class_bias"] = every.T @ error, error.sum(axis=0)
         back = error @ p["classes"].T
-        for c, at in _by_class(group):
+        for c, at in _by_class(group, self.size):
             error = np.exp(_log_softmax(every[at] @ p["words"][c] + p["word_bias"][c]))
-            error[np.arange(len(at)), words[at] % CLASS_WORDS] -= 1
+            error[np.arange(len(at)), words[at] % self.size] -= 1
             g["words"][c], g["word_bias"][c] = every[at].T @ error, error.sum(axis=0)
             back[at] += error @ p["words"][c].T
         back = back.reshape(len(states), len(h), STATE)
-        carried = np.zeros_like(h)
+        carried, inputs = np.zeros_like(h), []
         for k in reversed(range(len(states))):
             before, z, r, n = kept[k]
             d = back[k] + carried
@@ -147,13 +160,17 @@ class RecurrentModel:
             d_gates = np.concatenate([d * (n - before) * z * (1 - z), d_reset * before * r * (1 - r)], axis=1)
             g["new"] += (r * before).T @ d_new
             g["gates"] += before.T @ d_gates
-            np.add.at(g["x"], window[:, k], np.concatenate([d_gates, d_new], axis=1))
+            inputs.append(np.concatenate([d_gates, d_new], axis=1))
             carried = (d * (1 - z) + d_reset * r + d_gates @ p["gates"].T) * (window[:, k] != END)[:, None]
+        read = window[:, :-1].T[::-1].ravel()
+        order = np.argsort(read, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(read[order]) > 0))
+        g["x"][read[order][first]] = np.add.reduceat(np.concatenate(inputs)[order], first)
         return g, h
 
 
-def _by_class(group: np.ndarray) -> list[tuple[int, np.ndarray]]:
+def _by_class(group: np.ndarray, classes: int) -> list[tuple[int, np.ndarray]]:
     """The places of each class but the last one."""
     order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+    edges = np.searchsorted(group[order], np.arange(classes + 1))
     return [(c, order[a:b]) for c, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]

@@ -1,8 +1,10 @@
 """How likely whole texts are: a gated recurrent model over word counts of the whole corpus.
 
-Words are counted over all training documents.  The most frequent thousand are
-predicted by the recurrent model one by one, the others as one class, within
-which a word's share of the corpus counts.  The counts of the 200,000 most frequent words go to every
+Words are counted over all training documents, and the recurrent model learns from
+all of them: in every round each task trains the shared weights on its own
+documents, and the results are averaged.  One in a hundred different words (a
+thousand at least), the most frequent ones, is predicted by the recurrent model
+one by one, the others as one class, within which a word's share of the corpus counts.  The counts of the 200,000 most frequent words go to every
 task; the rare ones that remain are joined by their hash, once per document and word.
 
 Edge cases: a null or empty text consists of its end only.  Without training
@@ -11,22 +13,28 @@ documents every count is 0.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
-from math import log10
+from math import ceil, log10, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizmarts.llm.columns import crc32_of_id, with_text_columns
 from bizmarts.llm.hashing import BLANKS, Words, chunks, mix
-from bizmarts.llm.recurrent import END, LISTED, REST, RecurrentModel
+from bizmarts.llm.recurrent import END, RecurrentModel
 from bizmarts.sources.storage import checkpoint_root
 
-#: Words whose counts go to every task, sample documents for the recurrent model, and their characters at most.
-COMMON_WORDS, SAMPLE_DOCS, MAX_TRAINING_CHARS = 200_000, 1500, 20_000
+#: Words whose counts go to every task (more if more are listed), and different words for each listed one.
+COMMON_WORDS, WORDS_PER_LISTED = 200_000, 100
+#: Rounds of training, words that a task trains on at a time, words for which another task is worth while, and words to see at least.
+ROUNDS, STREAM, TASK_WORDS, LEAST_SEEN = 4, 1 << 20, 1 << 20, 1_000_000
+#: Weights that are averaged together.
+PART = 1 << 14
 END_KEY = np.int64(0)
 #: Bytes of text that are scored together.
 BLOCK_BYTES = 1 << 24
@@ -58,11 +66,12 @@ def _text_keys(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class Counts:
     """Corpus counts of the most frequent words, in order of their hash."""
 
-    def __init__(self, words: np.ndarray, n: np.ndarray):
+    def __init__(self, words: np.ndarray, n: np.ndarray, rest: int):
+        self.rest = rest
         order = np.argsort(words)
         self.words, self.n = words[order], n[order]
-        listed = np.full(len(words), REST)
-        frequent = np.flatnonzero(words != END_KEY)[: LISTED - 1]
+        listed = np.full(len(words), rest)
+        frequent = np.flatnonzero(words != END_KEY)[: rest - 1]
         listed[frequent] = np.arange(1, len(frequent) + 1)
         listed[words == END_KEY] = END
         self.number = listed[order]
@@ -70,10 +79,10 @@ class Counts:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count (-1 if the word isn't here) and the recurrent model's number of each word."""
         if not len(self.words):
-            return np.full(len(keys), -1), np.where(keys == END_KEY, END, REST)
+            return np.full(len(keys), -1), np.where(keys == END_KEY, END, self.rest)
         at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
         here = self.words[at] == keys
-        return np.where(here, self.n[at], -1), np.where(here, self.number[at], np.where(keys == END_KEY, END, REST))
+        return np.where(here, self.n[at], -1), np.where(here, self.number[at], np.where(keys == END_KEY, END, self.rest))
 
 
 def _rare_words(counts):
@@ -99,20 +108,67 @@ def _rare_words(counts):
     return find
 
 
-def _frequent_words(counts: DataFrame) -> Counts:
-    """The words above the lowest count that at most COMMON_WORDS words exceed.
+def _frequent_words(counts: DataFrame, rest: int) -> Counts:
+    """The words above the lowest count that at most COMMON_WORDS words (or ``rest``, if more) exceed.
 
     The count comes from a table of how many words have each count, so no task sorts the whole vocabulary.
     """
-    sizes = counts.groupBy("n").agg(F.count("word").alias("words")).orderBy(F.desc("n")).limit(COMMON_WORDS + 1).collect()
+    most = max(COMMON_WORDS, rest)
+    sizes = counts.groupBy("n").agg(F.count("word").alias("words")).orderBy(F.desc("n")).limit(most + 1).collect()
     least, held = 0, 0
     for n, words in sizes:
         held += words
-        if held > COMMON_WORDS:
+        if held > most:
             least = n
             break
     found = counts.where(F.col("n") > least).orderBy(F.desc("n"), "word").toArrow()
-    return Counts(found.column("word").to_numpy(), found.column("n").to_numpy())
+    return Counts(found.column("word").to_numpy(), found.column("n").to_numpy(), rest)
+
+
+def _mean_weights(rows: pa.Table) -> pa.Table:
+    """The mean of one part of the weights over all tasks, by the number of words that each has seen."""
+    seen = rows.column("seen").to_numpy()
+    values = np.stack([np.frombuffer(v, np.float32) for v in rows.column("weights").to_pylist()])
+    mean = np.average(values, axis=0, weights=seen).astype(np.float32)
+    return pa.table({"part": rows.column("part")[:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+
+
+def _train(learned: DataFrame, common: Broadcast, total: int, size: int) -> RecurrentModel:
+    """The recurrent model after every text of ``learned`` was trained on; few texts are repeated."""
+    spark = learned.sparkSession.sparkContext
+    model, words = RecurrentModel(size), common.value
+    counts = np.bincount(words.number, words.n, minlength=model.rest + 1)
+    counts[model.rest] = total - counts[: model.rest].sum()
+    model.start(counts)
+    tasks = max(1, min(spark.defaultParallelism, total // TASK_WORDS))
+    repeats = max(1, LEAST_SEEN // max(total, 1))
+    for turn in range(ROUNDS):
+        shared, rate = spark.broadcast(model), 0.01 * (1 - 0.9 * turn / ROUNDS)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mine, find, held, seen = copy.deepcopy(shared.value), common.value.find, [], 0
+            for batch in batches:
+                for _, texts in chunks(batch.column(0)):
+                    held.append(find(word_keys(texts)[0])[1])
+                    if sum(map(len, held)) >= STREAM:
+                        seen += sum(map(len, held))
+                        mine.train(np.concatenate(held), rate)
+                        held = []
+            if held:
+                seen += sum(map(len, held))
+                for _ in range(repeats):
+                    mine.train(np.concatenate(held), rate)
+            if seen:
+                flat = mine.weights()
+                parts = [flat[i : i + PART].tobytes() for i in range(0, len(flat), PART)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts)), pa.array(parts, pa.binary())], names=["part", "seen", "weights"])
+
+        own = learned.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).coalesce(tasks)
+        made = own.mapInArrow(train, "part int, seen bigint, weights binary").groupBy("part").applyInArrow(_mean_weights, "part int, weights binary")
+        found = sorted(made.collect())
+        if found:
+            model.set_weights(np.frombuffer(b"".join(bytes(w) for _, w in found), np.float32))
+    return model
 
 
 def text_likelihoods(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -124,18 +180,15 @@ def text_likelihoods(docs: DataFrame, learn: Column, doc_id: str = "doc_id", tex
     learned = docs.where(learn).select(F.col(text).cast("string").alias("text"))
     counts = learned.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    common = _frequent_words(counts)
-
-    chosen = docs.where(learn & F.length(text).between(1, MAX_TRAINING_CHARS)).select(F.col(doc_id).alias("i")).distinct().orderBy(F.xxhash64("i"), "i").limit(SAMPLE_DOCS)
-    sample = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("i")).where(F.length(text) <= MAX_TRAINING_CHARS).select(text).toArrow().column(0).combine_chunks()
-    model = RecurrentModel()
-    if len(sample):
-        model.train(common.find(word_keys(sample)[0])[1])
-    listed = int(common.n[common.number != REST].sum())
+    size = max(32, ceil(sqrt(distinct / WORDS_PER_LISTED)))
+    common = _frequent_words(counts, size * size)
+    shared = spark.sparkContext.broadcast(common)
+    model = _train(learned, shared, total, size)
+    listed = int(common.n[common.number != common.rest].sum())
     # Of words outside the list: all tokens, all distinct words and one for unknown ones.
-    rest_size = (total - listed) + (distinct - int((common.number != REST).sum())) + 1
+    rest_size = (total - listed) + (distinct - int((common.number != common.rest).sum())) + 1
 
-    shared, learned_model = spark.sparkContext.broadcast(common), spark.sparkContext.broadcast(model)
+    learned_model = spark.sparkContext.broadcast(model)
     rare = body.mapInArrow(_rare_words(shared), "text_key bigint, word bigint, times int").repartition("word").distinct()
     seen = rare.join(counts, "word").groupBy("text_key").agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"), F.sum("times").alias("known"))
 
@@ -149,7 +202,7 @@ def text_likelihoods(docs: DataFrame, learn: Column, doc_id: str = "doc_id", tex
             n, number = common.find(keys)
             logs = np.log10(np.maximum(n, 0) + 1.0)
             add = lambda x: np.add.reduceat(x, bounds[:-1])
-            outside = add(np.where(number == REST, logs - log10(rest_size), 0.0))
+            outside = add(np.where(number == common.rest, logs - log10(rest_size), 0.0))
             recurrent = model.score(np.split(number, bounds[1:-1])) / np.log(10)
             return [np.diff(bounds), _text_keys(keys, bounds), add((n > 0).astype(np.int64)), add(logs), recurrent + outside]
 

@@ -81,6 +81,13 @@ def test_likelihoods_match_counts_and_beat_them(spark):
     assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
 
 
+def test_likelihoods_learn_from_long_texts_too(spark):
+    texts = [" ".join(["a b c"] * (4000 + i)) for i in range(12)] + [" ".join(["a b c"] * 20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    held = text_likelihood.text_likelihoods(docs, F.col("doc_id") < 12).where("doc_id = 12").first()
+    assert held.score > 0.6 * held.base_score
+
+
 def _luhn(digits):
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
