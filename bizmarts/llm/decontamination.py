@@ -5,7 +5,9 @@ typed placeholders.  Windows of five template words of every document are
 joined with those of the benchmark's items by their hash.  Matching windows
 that lie on one alignment of item and document must use each of the item's
 numbers, names and units in one way: the same value in the item is the same
-value in the document.  An item counts as leaked if at least half of its
+value in the document.  Windows whose values are all the item's own always count.
+If a value is used in several ways, its other windows don't; if the item's own
+isn't among those ways, it is another text, and no changed window counts.  An item counts as leaked if at least half of its
 different windows are found that way.
 
 A name is a capitalised word after a lower-case one, which also holds for German
@@ -70,10 +72,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     none = F.array().cast("array<string>")
     pairs = F.zip_with(F.coalesce("item_values", none), F.coalesce("doc_values", none), lambda i, d: F.struct(i.alias("item"), d.alias("doc")))
     aligned = met.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("hash").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
+        F.collect_set(F.struct("hash", pairs.alias("values"))).alias("found")
     )
-    one_way = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
-    whole = aligned.where(one_way).groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n"))
+    used = aligned.withColumn("pairs", F.array_distinct(F.flatten("found.values"))).withColumn("used", F.col("pairs.item"))
+    several = F.filter("used", lambda v: F.size(F.filter("used", lambda w: w == v)) > 1)
+    same = lambda w: F.forall(w["values"], lambda v: v["item"] == v["doc"])
+    one_way = lambda w: ~F.col("other") & ~F.exists(w["values"], lambda v: F.array_contains("several", v["item"]))
+    other = F.exists("several", lambda v: ~F.array_contains("pairs", F.struct(v.alias("item"), v.alias("doc"))))
+    fitting = F.transform(F.filter("found", lambda w: same(w) | one_way(w)), lambda w: w["hash"])
+    counted = used.withColumn("several", several).withColumn("other", other).select("doc_id", "item_id", fitting.alias("fitting")).where(F.size("fitting") > 0)
+    whole = counted.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("fitting")))).alias("n"))
     share = F.col("n") / F.col("windows")
     return whole.join(sizes, "item_id").where(share >= coverage).select("doc_id", "item_id", share.alias("coverage"))
 

@@ -131,10 +131,11 @@ def test_leaks_with_other_values(spark):
         (4, "nothing of that kind is in here at all"),
         (5, None),
         (6, ""),
+        (7, "Yes. Tom has 5 apples and gives 8 of them to his friend Anna who weighs 60 kg today ok"),
     ]
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id bigint, text string")
     found = leaked_items(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark)
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 1)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 1), (7, 1)]
 
 
 def test_chat_parts_come_back(spark):
