@@ -29,20 +29,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that only rows with the same id (or none) and the same text share; rows without an id come last."""
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles are at least 80 % alike; rows with the same id become one."""
-    groups = near_duplicate_groups(docs, width=5).checkpoint()
-    single = without_ids(docs, "doc_id", groups.where(~F.col("kept")).select("doc_id"))
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    """One document of each group whose five-word shingles are at least 80 % alike; rows with the same id and text become one."""
+    keyed = with_row_key(docs)
+    groups = near_duplicate_groups(keyed, "row_key", width=5).checkpoint()
+    single = without_ids(keyed, "row_key", groups.where(~F.col("kept")).select("row_key"))
+    repeated = groups.where("kept and n_shingles > 0").groupBy("row_key").count().where("count > 1").select("row_key").checkpoint()
     if repeated.isEmpty():
-        return single
-    return without_ids(single, "doc_id", repeated).union(single.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+        return single.select(*docs.columns)
+    once = single.join(repeated, "row_key", "left_semi").select(*single.columns).dropDuplicates(["row_key"])
+    return without_ids(single, "row_key", repeated).union(once).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without_ids(docs, "doc_id", leaks.select("doc_id"))
+    keyed = with_row_key(docs)
+    leaks = leaked_items(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without_ids(keyed, "row_key", leaks.select("doc_id")).select(*docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
