@@ -3,7 +3,7 @@
 from bizmarts.operators.hierarchy import ancestor_closure, parent_edges
 from bizmarts.operators.latest import latest_row_per_key, rows_on_latest_value, rows_on_latest_value_at
 from bizmarts.operators.ranking import count_below, sort_nulls_high, sort_nulls_low, top_k_per_group
-from bizmarts.operators.running import first_threshold_crossing
+from bizmarts.operators.running import first_threshold_crossing, totals_before
 from bizmarts.operators.sessions import daily_counts, gap_sessions
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "sort_nulls_low",
     "top_k_per_group",
     "first_threshold_crossing",
+    "totals_before",
     "daily_counts",
     "gap_sessions",
 ]

@@ -1,5 +1,5 @@
 """Inventory and supplier reports: restock status, supplier exposure and sales,
-product return rates and products that never sold."""
+product return rates, ABC classes and products that never sold."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bizmarts.functions import classify_restock, rounded_percent, utc_date
 from bizmarts.functions.sql_text import CURRENT_ORDERS_SQL, ORDER_LINES_ENRICHED_SQL, exact_percent_sql
 from bizmarts.operators.ranking import sort_nulls_high, sort_nulls_low
+from bizmarts.operators.running import totals_before
 from bizmarts.plans.orders import ORDER_COLUMNS, current_orders_model, enriched_lines
 from bizmarts.sources import load_table, publish, require_columns
 
@@ -209,6 +210,54 @@ FROM p JOIN l USING (order_id) JOIN suppliers s ON s.supplier_id = p.supplier_id
 """
 
 
+def inventory_abc_classes(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Active products in classes by the sales they bring: A for the first 80 %, B up to 95 %, C for the rest.
+
+    Products are ranked by sales; a product's class depends on the sales of those
+    ranked ahead of it.  Sales count every line of a known order, repeated lines
+    included, and products that bring nothing are in class C.  Ranks and running
+    totals come from ranges of products, so no task sorts the whole catalogue.
+    """
+    sold = (
+        items.select("order_id", "product_id", (F.col("unit_price") * F.col("quantity")).alias("_amount"))
+        .join(orders.select("order_id").distinct(), "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("_amount").alias("_sales"))
+    )
+    active = products.where("active").select("product_id", "product_name").join(sold, "product_id", "left")
+    priced = active.select("product_id", "product_name", F.coalesce("_sales", F.lit(0)).cast("decimal(38,2)").alias("sales"))
+    ranked = totals_before(
+        priced, [F.col("sales").desc(), F.col("product_id").asc()], {"ahead": F.lit(1), "before": F.greatest("sales", F.lit(0).cast("decimal(38,2)"))}
+    )
+    total = priced.agg(F.sum(F.greatest("sales", F.lit(0).cast("decimal(38,2)"))).alias("_total"))
+    # 80 % and 95 % of the total are compared as whole multiples, which is exact.
+    abc = (
+        F.when(F.col("sales") <= 0, "C")
+        .when(F.col("before") * 5 < F.col("_total") * 4, "A")
+        .when(F.col("before") * 20 < F.col("_total") * 19, "B")
+        .otherwise("C")
+    )
+    return ranked.crossJoin(F.broadcast(total)).select(
+        "product_id", "product_name", "sales", (F.col("ahead") + 1).cast("bigint").alias("sales_rank"), abc.alias("abc_class")
+    )
+
+
+INVENTORY_ABC_CLASSES_SQL = """
+WITH s AS (
+  SELECT p.product_id, p.product_name, CAST(coalesce(SUM(i.unit_price * i.quantity), 0) AS DECIMAL(38,2)) AS sales
+  FROM products p LEFT JOIN (SELECT * FROM order_items WHERE order_id IN (SELECT order_id FROM customer_orders)) i
+    ON i.product_id = p.product_id
+  WHERE p.active GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER w AS sales_rank,
+             coalesce(SUM(greatest(sales, 0)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+             SUM(greatest(sales, 0)) OVER () AS total
+      FROM s WINDOW w AS (ORDER BY sales DESC, product_id))
+SELECT product_id, product_name, sales, sales_rank,
+       CASE WHEN sales <= 0 THEN 'C' WHEN before * 5 < total * 4 THEN 'A' WHEN before * 20 < total * 19 THEN 'B' ELSE 'C' END AS abc_class
+FROM r
+"""
+
+
 def inventory_restock_status_job(spark: SparkSession, tables_dir: str, name: str = "inventory_restock_status") -> DataFrame:
     products = load_table(spark, tables_dir, "products", PRODUCT_COLUMNS)
     suppliers = load_table(spark, tables_dir, "suppliers", ["supplier_id", "supplier_name"])
@@ -244,3 +293,11 @@ def supplier_lead_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         load_table(spark, tables_dir, "products", ["product_id", "supplier_id"]),
         load_table(spark, tables_dir, "suppliers", ["supplier_id", "supplier_name"]),
     )
+
+
+def inventory_abc_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory_abc_classes(
+        load_table(spark, tables_dir, "products", ["product_id", "product_name", "active"]),
+        load_table(spark, tables_dir, "order_items", ["order_id", "product_id", "quantity", "unit_price"]),
+        load_table(spark, tables_dir, "customer_orders", ["order_id"]),
+    )

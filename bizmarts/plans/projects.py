@@ -346,6 +346,88 @@ def project_budget_utilization_job(spark: SparkSession, tables_dir: str, name: s
     return publish(project_budget_utilization(projects, expenses), name, order_by=utilization_order())
 
 
+# --------------------------------------------------------------------------
+# Overlapping projects
+# --------------------------------------------------------------------------
+
+def peak_project_overlap(assignments: DataFrame, projects: DataFrame) -> DataFrame:
+    """The most projects that ran at once for each assigned employee, and the first unbroken run of days with that many.
+
+    A project adds one on its first day and takes one away on the day after its
+    last.  These changes are summed per employee and day, so the running sum sorts at most
+    one row per day, however many projects someone has.
+    """
+    runs = projects.where(F.col("start_date").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
+    mine = assignments.select("employee_id", "project_id").distinct().join(runs.select("project_id", "start_date", "end_date"), "project_id")
+    change = F.explode(
+        F.array(
+            F.struct(F.col("start_date").alias("day"), F.lit(1).alias("more")),
+            F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("more")),
+        )
+    )
+    days = mine.select("employee_id", change.alias("c")).where("c.day is not null").groupBy("employee_id", F.col("c.day").alias("day")).agg(F.sum("c.more").alias("_more"))
+    person = Window.partitionBy("employee_id")
+    counted = days.select("employee_id", "day", F.sum("_more").over(person.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("_running"))
+    at_peak = F.col("_running") == F.col("_peak")
+    marked = counted.withColumn("_peak", F.max("_running").over(person)).withColumn("_start", F.min(F.when(at_peak, F.col("day"))).over(person))
+    return marked.groupBy("employee_id").agg(
+        F.max("_peak").alias("peak_projects"),
+        F.min("_start").alias("peak_start"),
+        F.date_sub(F.min(F.when(~at_peak & (F.col("day") > F.col("_start")), F.col("day"))), 1).alias("peak_end"),
+    )
+
+
+PEAK_PROJECT_OVERLAP_SQL = """
+WITH a AS (SELECT DISTINCT employee_id, project_id, start_date, end_date FROM project_assignments JOIN projects USING (project_id)
+           WHERE start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)),
+d AS (SELECT employee_id, start_date AS day FROM a UNION SELECT employee_id, end_date + 1 FROM a WHERE end_date IS NOT NULL),
+c AS (SELECT d.employee_id, d.day, COUNT(a.project_id) AS n
+      FROM d LEFT JOIN a ON a.employee_id = d.employee_id AND a.start_date <= d.day AND (a.end_date IS NULL OR a.end_date >= d.day) GROUP BY 1, 2),
+p AS (SELECT employee_id, MAX(n) AS peak FROM c GROUP BY 1),
+s AS (SELECT c.employee_id, p.peak, MIN(c.day) AS start FROM c JOIN p ON c.employee_id = p.employee_id AND c.n = p.peak GROUP BY 1, 2)
+SELECT s.employee_id, s.peak AS peak_projects, s.start AS peak_start, CAST(MIN(c.day) - 1 AS DATE) AS peak_end
+FROM s LEFT JOIN c ON c.employee_id = s.employee_id AND c.day > s.start AND c.n <> s.peak GROUP BY 1, 2, 3
+"""
+
+
+# --------------------------------------------------------------------------
+# Claims entered twice
+# --------------------------------------------------------------------------
+
+def possible_double_claims(expenses: DataFrame, max_days: int = 14) -> DataFrame:
+    """Expense claims of the same project and amount within ``max_days`` days after another one.
+
+    Each claim is compared with the one just before it, by date and then by id.
+    Claims are put in order within their day, and days within their project and
+    amount, so an amount that a large programme claims all the time is never sorted as a whole.
+    """
+    claims = (
+        expenses.where(F.col("project_id").isNotNull() & F.col("expense_date").isNotNull() & (F.col("expense_amount") > 0))
+        .select("expense_id", "project_id", "expense_amount", "expense_date")
+        .distinct()
+    )
+    key = ["project_id", "expense_amount"]
+    before = F.lag("expense_id").over(Window.partitionBy(*key, "expense_date").orderBy("expense_id"))
+    out = ["expense_id", "earlier_expense_id", *key, "expense_date", "days_apart"]
+    same_day = claims.select("*", before.alias("earlier_expense_id"), F.lit(0).alias("days_apart")).where("earlier_expense_id is not null").select(*out)
+    days = claims.groupBy(*key, "expense_date").agg(F.min("expense_id").alias("expense_id"), F.max("expense_id").alias("_last"))
+    by_day = Window.partitionBy(*key).orderBy("expense_date")
+    earlier = days.select(
+        "*", F.lag("_last").over(by_day).alias("earlier_expense_id"), F.datediff("expense_date", F.lag("expense_date").over(by_day)).alias("days_apart")
+    )
+    return same_day.unionByName(earlier.where(F.col("days_apart") <= max_days).select(*out))
+
+
+POSSIBLE_DOUBLE_CLAIMS_SQL = """
+WITH c AS (SELECT DISTINCT expense_id, project_id, expense_amount, expense_date FROM expenses
+           WHERE project_id IS NOT NULL AND expense_date IS NOT NULL AND expense_amount > 0),
+l AS (SELECT expense_id, lag(expense_id) OVER w AS earlier_expense_id, project_id, expense_amount, expense_date,
+             CAST(expense_date - lag(expense_date) OVER w AS INTEGER) AS days_apart
+      FROM c WINDOW w AS (PARTITION BY project_id, expense_amount ORDER BY expense_date, expense_id))
+SELECT * FROM l WHERE days_apart <= 14
+"""
+
+
 def task_completion_by_assignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     assignments = load_table(spark, tables_dir, "project_assignments", ["employee_id", "project_id"])
     return task_completion_by_assignment(assignments, load_table(spark, tables_dir, "tasks", TASK_COLUMNS))
@@ -392,3 +474,14 @@ def project_spend_projection_job(spark: SparkSession, tables_dir: str, as_of: As
     projects = load_table(spark, tables_dir, "projects", ["project_id", "project_name", "budget", "start_date", "end_date", "status"])
     expenses = load_table(spark, tables_dir, "expenses", ["project_id", "expense_amount", "expense_date"])
     return project_spend_projection(projects, expenses, as_of)
+
+
+def peak_project_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_project_overlap(
+        load_table(spark, tables_dir, "project_assignments", ["employee_id", "project_id"]),
+        load_table(spark, tables_dir, "projects", ["project_id", "start_date", "end_date"]),
+    )
+
+
+def possible_double_claims_job(spark: SparkSession, tables_dir: str, max_days: int = 14) -> DataFrame:
+    return possible_double_claims(load_table(spark, tables_dir, "expenses", ["expense_id", "project_id", "expense_amount", "expense_date"]), max_days)
