@@ -3,15 +3,18 @@
 All documents, credentials and personal data in these tests are made up.
 """
 
+import itertools
 import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bizmarts.llm import languages, text_likelihood, toxicity
+from bizmarts.llm.chain import marginals, step_weights
 from bizmarts.llm.personal_data import find_personal_data, mask_personal_data
 
 ODD = ["", None, " \n", "!!", "word", "same text", "same text"]
@@ -50,6 +53,39 @@ def test_toxicity_of_odd_texts(spark, labelled):
     assert toxicity.score_toxicity(docs.limit(0), None).count() == 0
 
 
+def test_marginals_match_all_labelings():
+    rng = np.random.default_rng(3)
+    first = np.array([True, False, False, True, True, False])
+    scores, moves, start = rng.normal(size=6), rng.normal(size=3), 0.4
+    p, _, _ = marginals(step_weights(scores, first, moves, start))
+    total, marked = 0.0, np.zeros(6)
+    for states in itertools.product([0, 1], repeat=6):
+        weight = sum(s * x for s, x in zip(states, scores))
+        for i, now in enumerate(states):
+            weight += start * now if first[i] else [0, *moves][2 * states[i - 1] + now]
+        total += math.exp(weight)
+        marked += np.array(states) * math.exp(weight)
+    assert np.allclose(p, marked / total)
+
+
+def test_toxicity_is_learned_from_long_texts(spark):
+    """Made-up texts of 30,000 characters and more; the toxic ones hold one word that no other has."""
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abdelmnorst") for _ in range(6)) for _ in range(3000)]
+    rows = [(i, " ".join([*rng.choices(words, k=4500), *["grobzwarf"] * (i % 2), *rng.choices(words, k=50)]), i % 2) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", "toxic"), F.col("doc_id") < 90)
+    assert all((r.toxicity >= toxicity.THRESHOLD) == bool(r.toxic) for r in toxicity.score_toxicity(docs, model).where("doc_id >= 90").collect())
+
+
+@pytest.mark.parametrize("last", ["", None, "!", "ab"])
+def test_language_of_the_last_text(spark, last):
+    model = languages.LanguageModel(["aa", "bb"], np.zeros((2, languages.BUCKETS), np.float32), np.array([1.0, 0.0]), 1.0)
+    docs = spark.createDataFrame([(1, "one text"), (2, last)], "doc_id bigint, text string").coalesce(1)
+    found = languages.identify_languages(docs, model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["aa", "aa" if last == "ab" else "und"]
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(2)
     letters = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "opqrstuv"}
