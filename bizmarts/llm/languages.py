@@ -13,7 +13,7 @@ score 0, and so is every text if there is nothing to learn from.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +25,11 @@ from pyspark.sql import Window
 
 from bizmarts.llm.columns import crc32_of_id, with_text_columns
 from bizmarts.llm.hashing import chunks
+from bizmarts.sources.storage import checkpoint_root
 
 BUCKETS = 1 << 16
-#: Sample documents per language, languages, and characters of a sample document at most.
-DOCS_PER_LANGUAGE, MAX_LANGUAGES, MAX_TRAINING_CHARS = 400, 200, 20_000
+#: Sample documents per language at most.
+DOCS_PER_LANGUAGE = 400
 UNKNOWN = "und"
 #: Features are shares of a text's n-grams; this brings common ones near 1.
 SCALE = 30.0
@@ -45,7 +46,8 @@ class LanguageModel:
 def letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all runs of two and three letters, text by text, and their bounds per text."""
     lowered = [(t or "").lower() + " " for t in texts.to_pylist()]
-    points = np.frombuffer(" ".join(["", *lowered]).encode("utf-32-le"), np.uint32).copy()
+    # Two more blanks at the end: the last text has runs too, also if it is empty.
+    points = np.frombuffer((" ".join(["", *lowered]) + "  ").encode("utf-32-le"), np.uint32).copy()
     points[(points < 97) | ((points > 122) & (points < 0xC0)) | ((points >= 0x2000) & (points < 0x2070))] = 32
     starts = np.append(0, np.cumsum([len(t) + 1 for t in lowered]))
     a, b, c = points[:-2], points[1:-1], points[2:]
@@ -74,16 +76,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit(texts: pa.Array, langs: list[str], idf: np.ndarray, epochs: int = 4, alpha: float = 0.3, l1: float = 0.02, l2: float = 0.05) -> LanguageModel:
-    """Fit the weights to four fifths of a bounded sample and the temperature to the rest."""
+def fit(
+    sample: Iterable[tuple[str, str]], idf: np.ndarray, epochs: int = 4, alpha: float = 0.3, l1: float = 0.02, l2: float = 0.05
+) -> LanguageModel | None:
+    """Fit the weights to four fifths of a bounded sample of (text, lang) and the temperature to the rest."""
+    rows, langs = [], []
+    for text, lang in sample:
+        runs, _ = letter_runs(pa.array([text]))
+        ids, n = np.unique(runs, return_counts=True)
+        rows.append((ids[ids > 0], (n / len(runs) * SCALE * idf[ids])[ids > 0]))
+        langs.append(lang)
+    if not rows:
+        return None
     names = sorted(set(langs))
-    rows = []
-    for _, part in chunks(texts):
-        runs, bounds = letter_runs(part)
-        for s, e in zip(bounds, bounds[1:]):
-            ids, n = np.unique(runs[s:e], return_counts=True)
-            rows.append((ids[ids > 0], (n / max(1, e - s) * SCALE)[ids > 0]))
-    rows = [(ids, x * idf[ids]) for ids, x in rows]
     target = np.array([names.index(lang) for lang in langs])
     order = np.random.default_rng(5).permutation(len(rows))
     test, train = order[: len(order) // 5], order[len(order) // 5 :]
@@ -110,21 +115,27 @@ def fit(texts: pa.Array, langs: list[str], idf: np.ndarray, epochs: int = 4, alp
 
 
 def train_languages(docs: DataFrame, learn: Column | None = None, per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel | None:
-    """Learn from ``docs`` (``doc_id``, ``text``, ``lang``) where ``learn`` holds and the language is known."""
+    """Learn from ``docs`` (``doc_id``, ``text``, ``lang``) where ``learn`` holds and the language is known.
+
+    The sample reaches the Spark driver one partition at a time, and a text of any length is kept there as its n-gram counts.
+    The model takes a few megabytes per language.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     known = known if learn is None else known.where(learn)
     counts = known.select("text").mapInArrow(_frequencies, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n")).toPandas().set_index("bucket").iloc[:, 0]
     total = np.zeros(BUCKETS + 1)
     total[counts.index] = counts
     idf = np.log((1 + total[BUCKETS]) / (1 + total[:BUCKETS])) + 0.1
-    fits = known.where(F.length("text").between(1, MAX_TRAINING_CHARS)).select("doc_id", "lang").where("doc_id is not null")
-    langs = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).select("lang")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = fits.withColumn("place", place).where(F.col("place") <= per_language).join(F.broadcast(langs), "lang").select("doc_id", "lang").distinct()
-    sample = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang").toArrow()
-    if not len(sample):
-        return None
-    return fit(sample.column("text").combine_chunks(), sample.column("lang").to_pylist(), idf)
+    texts = known.where(F.col("doc_id").isNotNull() & (F.length("text") > 0))
+    sizes = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    # The model itself has a row per language, so their counts fit anywhere that it does.
+    # A hash of the id picks about four times the wanted documents, so that a frequent language is never sorted as a whole.
+    likely = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("size") <= F.lit(4 * per_language << 30)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
+    chosen = texts.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(likely).select("doc_id", "lang", place.alias("place")).where(F.col("place") <= per_language)
+    checkpoint_root(docs.sparkSession)
+    sample = docs.select("doc_id", "text", "lang").join(chosen.select("doc_id", "lang").distinct(), ["doc_id", "lang"]).checkpoint()
+    return fit(sample.orderBy("doc_id", "lang", "text").select("text", "lang").toLocalIterator(), idf)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
