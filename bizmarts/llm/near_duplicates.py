@@ -41,6 +41,8 @@ from bizmarts.sources.storage import checkpoint_root
 HASHES, TREES, DEPTH = 48, 16, 3
 #: Signatures that agree in fewer places belong to sets with a similarity below 0.8 (by five standard deviations).
 LEAST_AGREEING = 25
+#: Fewer agreeing places rule out a link: less than one link in 10**10 has so few.
+SURELY_AGREEING = 18
 #: Rows of a sorted tree that each row is compared with.
 NEAR = 8
 #: Rows per shingle, on average, above which classes try single members of large groups before all pairs.
@@ -232,14 +234,39 @@ def _rarest_shingles(docs: DataFrame, text: str, width: int, percent: int, n_doc
     return with_text_columns(docs, text, make, fields, keep=[]).where("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.first("rarest").alias("rarest"))
 
 
+def _shared_only(rarest: DataFrame) -> DataFrame:
+    """``rarest`` with the places (``at``) and shingles that several classes hold; most rare shingles are one class's own.
+
+    The shingles are counted alone, which takes few bytes each.  Those held by several classes go into a
+    filter of fixed size; what it lets through by chance finds no partner later.
+    """
+    again = rarest.select(F.explode("rarest").alias("k")).groupBy("k").agg(F.count("k").alias("n")).where("n > 1").select("k")
+    wanted = rarest.sparkSession.sparkContext.broadcast(_filter_of(again))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = wanted.value
+        for batch in batches:
+            lists = batch.column(2)
+            shingle, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+            spot = shingle & (FILTER_BITS - 1)
+            use = np.flatnonzero((bits[spot >> 3] >> (spot & 7).astype(np.uint8)) & 1)
+            of = np.repeat(np.arange(len(sizes)), sizes)[use]
+            at = use - np.repeat(np.cumsum(sizes) - sizes, sizes)[use]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(of)), batch.column(1).take(pa.array(of)), pa.array(at.astype(np.int32)), pa.array(shingle[use])],
+                names=["set_key", "n", "at", "shingle"],
+            )
+
+    return rarest.select("set_key", "n", "rarest").mapInArrow(choose, "set_key bigint, n bigint, at int, shingle bigint")
+
+
 def _rows_between(rarest: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rarest shingles of all classes, a row each, as far as several components hold them.
+    """The rows of ``rarest`` (one per class and rare shingle) whose shingle several components hold.
 
     ``at`` is the shingle's place in its set, ``held`` the number of its rows, ``largest`` the component
     with most of them and ``hub`` a class of that component.
     """
-    placed = rarest.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    rows = placed.select("set_key", "component", "n", F.posexplode("rarest").alias("at", "shingle"))
+    rows = rarest.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     parts = rows.groupBy("shingle", "component").agg(F.count("at").alias("part"), F.min(F.struct("at", "n", "set_key")).alias("first"))
     most = F.max(F.struct("part", "component", "first")).alias("most")
     several = parts.groupBy("shingle").agg(most, F.sum("part").alias("held"), F.count("part").alias("components")).where("components > 1")
@@ -263,16 +290,30 @@ def _pairs_between(rows: DataFrame, percent: int) -> DataFrame:
     return _ordered(pairs, "a.set_key", "b.set_key")
 
 
-def _remaining_links(docs: DataFrame, text: str, width: int, percent: int, n_docs: int, groups: DataFrame) -> DataFrame:
+def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose signatures leave a link possible.  Signatures are short, so most pairs never need their full sets."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES) for c in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= SURELY_AGREEING))
+
+    signed = classes.select("set_key", "signature")
+    both = pairs.join(signed.toDF("a", "of_a"), "a").join(signed.toDF("b", "of_b"), "b").select("a", "b", "of_a", "of_b")
+    return both.mapInArrow(choose, "a bigint, b bigint")
+
+
+def _remaining_links(docs: DataFrame, text: str, width: int, percent: int, n_docs: int, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """``groups`` (set_key, component) merged by every link between different components."""
-    rarest = _rarest_shingles(docs, text, width, percent, n_docs).checkpoint()
+    rarest = _shared_only(_rarest_shingles(docs, text, width, percent, n_docs).checkpoint()).checkpoint()
+    free_finished_shuffles(docs.sparkSession)
     by_hubs = True
     while True:
         rows = _rows_between(rarest, groups).checkpoint()
         outside = rows.where("component != largest")
         by_hubs = by_hubs and (outside.agg(F.avg("held")).first()[0] or 0) > CROWD
         pairs = _ordered(outside.alias("a").where(_early("a", "hub", percent)), "set_key", "hub.set_key") if by_hubs else _pairs_between(rows, percent)
-        more = _confirmed(docs, text, width, percent, pairs.checkpoint()).checkpoint()
+        more = _confirmed(docs, text, width, percent, _promising(pairs, classes).checkpoint()).checkpoint()
         found = not more.isEmpty()
         if found:
             groups = connected_components(groups.select("set_key", "component").union(more)).withColumnRenamed("node", "set_key").checkpoint()
@@ -297,7 +338,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = _confirmed(docs, text, width, percent, tried).checkpoint()
     free_finished_shuffles(docs.sparkSession)
     groups = connected_components(links).withColumnRenamed("node", "set_key").checkpoint()
-    groups = _remaining_links(docs, text, width, percent, signed.count(), groups)
+    groups = _remaining_links(docs, text, width, percent, signed.count(), classes, groups)
 
     grouped = classes.join(groups, "set_key").select("set_key", "component", "first_id")
     names = grouped.groupBy("component").agg(F.min("first_id").alias("linked_id"))
