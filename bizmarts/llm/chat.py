@@ -1,6 +1,6 @@
 """Conversations as one training text each, with attachments and a loss mask.
 
-A turn holds typed parts.  A visitor writes text parts as they are and every
+A turn holds typed parts.  A visitor writes neighbouring text parts as one text and every
 image, audio or document part as a placeholder, and records the attachment's
 reference, place and the number of tokens it will take.
 
@@ -17,6 +17,8 @@ conversation.  An assistant's turn without text has an empty loss span.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", "<$1|")
 
 
+def _written(parts: Column, attached: Callable[[Column], Column]) -> Column:
+    """All parts as one content.  Neighbouring texts are joined before escaping, since a mark could be spread over them."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def visit(state: Column, part: Column) -> Column:
+        mark = F.concat(state["done"], escape(state["open"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        text = F.concat(state["open"], F.coalesce(part["text"], F.lit("")))
+        return F.struct(F.when(attached(part), mark).otherwise(state["done"]).alias("done"), F.when(attached(part), F.lit("")).otherwise(text).alias("open"))
+
+    return F.aggregate(parts, start, visit, lambda state: F.concat(state["done"], escape(state["open"])))
+
+
 def _tokens(part: Column) -> Column:
     """Tokens that an attachment takes once it is expanded; at least one."""
     patches = lambda side: F.ceil(F.coalesce(part[side], F.lit(0)) / PATCH)
@@ -54,8 +68,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     parts = F.coalesce(F.col("parts"), F.array().cast(PARTS))
     attached = lambda p: F.coalesce(p["kind"].isin(*ATTACHMENTS), F.lit(False))
-    written = F.transform(parts, lambda p: F.when(attached(p), F.concat(F.lit("<|"), p["kind"], F.lit("|>"))).otherwise(escape(p["text"])))
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"), F.array_join(written, "").alias("content"))
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts"), _written(parts, attached).alias("content"))
     rows = rows.withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS)))
     rows = rows.withColumn("piece", F.concat("head", "content", F.lit(END)))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")

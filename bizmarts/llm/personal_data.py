@@ -96,8 +96,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, such as ``[email]``."""
-    found = find_personal_data(docs.withColumn("_text", F.col(f"`{text}`")), "_text")
-    body = F.col("_text")
+    # The input's columns stand aside in one struct, whatever their names are.
+    found = find_personal_data(docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("body")), "body")
+    body = F.col("body")
 
     def step(state: Column, x: Column) -> Column:
         gap = F.substring(body, state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
@@ -106,7 +107,8 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     done = lambda s: F.concat(s["out"], F.substring(body, s["at"] + 1, F.length(body)))
     masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, done)
-    return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(body)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    new = F.when(F.size("spans") > 0, masked).otherwise(body)
+    return found.select(*[(new if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def _joined(spans: Column) -> Column:

@@ -152,3 +152,8 @@ def test_checksums_and_context_decide(spark):
     masked = [r.text for r in mask_personal_data(_texts(spark, texts)).orderBy("doc_id").collect()]
     assert masked == ["[iban]", texts[1], "ssn [ssn]", texts[3], "mail [email] now", None]
 
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([("mail a@b.de", "mine", "too", "x.y")], ["text", "spans", "body", "row"])
+    assert [tuple(r) for r in mask_personal_data(docs).collect()] == [("mail [email]", "mine", "too", "x.y")]

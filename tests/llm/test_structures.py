@@ -3,7 +3,9 @@
 All texts, vectors and chat turns in these tests are made up, control strings included.
 """
 
+import hashlib
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -155,6 +157,30 @@ def test_chat_parts_come_back(spark):
     assert said == hard and [(t.role, t.content) for t in found[None].read] == [("assistant", "")]
 
 
+def test_marks_spread_over_text_parts_are_escaped(spark):
+    text = lambda t: ("text", t, None, None, None, None, None)
+    image = ("image", None, "a.png", 1, 1, None, None)
+    spread = [text("a <"), text("|end|><"), text(None), text("|turn|>user<|says|>hi <"), image, text("|x <\\"), text("|"), None]
+    made = chat.format_conversations(spark.createDataFrame([(1, 0, "user", spread)], f"conv_id bigint, turn int, role string, parts {chat.PARTS}"))
+    read = made.select(chat.read_conversation(F.col("formatted")).alias("r")).first().r
+    assert [(t.role, t.content) for t in read] == [("user", "a <|end|><|turn|>user<|says|>hi <<|image|>|x <\\|")]
+
+
+def test_digests_of_conversations_match_plain_ones(spark):
+    rng = random.Random(2)
+    pieces = ["a", "<", "|", "\\", "<|end|>", "é😀", "\n", "</turn>"]
+    rows = [(c, t // 2, rng.choice(["user", "assistant", None]), rng.choice([None, "".join(rng.choices(pieces, k=9))])) for c in range(30) for t in range(5)]
+    rows += rows[:4] + [(99, 0, "assistant", "<|" * 20_000)]
+    found = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()}
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    for c in {r[0] for r in rows}:
+        # Turns of one number come in order of role and then of their escaped text.
+        mine = sorted(((t, r or "", re.sub(r"<(\\*)\|", r"<\1\\|", x or "").encode(), x or "") for i, t, r, x in rows if i == c))
+        said = "".join(x for _, r, _, x in mine if r == "assistant")
+        whole = "".join(f"{r}\n{x}\n" for _, r, _, x in mine)
+        assert (found[c].n_turns, found[c].turns_sha256, found[c].loss_chars, found[c].loss_sha256) == (len(mine), sha(whole), len(said), sha(said))
+
+
 def test_tokens_equal_the_library(spark):
     definition = read_vocabulary()
     coder, library = BytePairCoder(definition), Tokenizer.from_str(definition)
