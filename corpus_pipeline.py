@@ -4,6 +4,11 @@ Each stage takes the documents that the one before kept, and its result is
 written and read again in between.  Toxic documents, all but one document of
 each group of near-duplicates and documents that hold benchmark items are left
 out; personal data is masked; what remains is encoded.
+
+Stages keep documents with a null or empty text, and rows without an id.  All
+columns come back as they were, also if a stage uses a column of the same name
+itself.  Of rows with the same id and text one stays.  Tables without rows give
+a result without rows.
 """
 
 from __future__ import annotations
@@ -26,31 +31,36 @@ from bizmarts.sources.storage import checkpoint_root
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose most toxic term is less likely toxic than the threshold."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model, keep=["row"])
+    return scored.where(F.col("toxicity") < THRESHOLD).select("row.*")
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that only rows with the same id (or none) and the same text share; rows without an id come last."""
-    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")))
+    """Each document as a ``row`` beside its ``text`` and a ``row_key`` that only rows with the same id (or none) and the same text share.
+
+    Rows without an id come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return docs.select(key.alias("row_key"), "text", F.struct("*").alias("row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles are at least 80 % alike; rows with the same id and text become one."""
     keyed = with_row_key(docs)
     groups = near_duplicate_groups(keyed, "row_key", width=5).checkpoint()
-    single = without_ids(keyed, "row_key", groups.where(~F.col("kept")).select("row_key"))
+    single = without_ids(keyed.select("row_key", "row"), "row_key", groups.where(~F.col("kept")).select("row_key"))
     repeated = groups.where("kept and n_shingles > 0").groupBy("row_key").count().where("count > 1").select("row_key").checkpoint()
     if repeated.isEmpty():
-        return single.select(*docs.columns)
+        return single.select("row.*")
     once = single.join(repeated, "row_key", "left_semi").select(*single.columns).dropDuplicates(["row_key"])
-    return without_ids(single, "row_key", repeated).union(once).select(*docs.columns)
+    return without_ids(single, "row_key", repeated).union(once).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     keyed = with_row_key(docs)
     leaks = leaked_items(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without_ids(keyed, "row_key", leaks.select("doc_id")).select(*docs.columns)
+    return without_ids(keyed.select("row_key", "row"), "row_key", leaks.select("doc_id")).select("row.*")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
