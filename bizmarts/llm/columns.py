@@ -36,16 +36,19 @@ def with_text_columns(
     """
     new = {f.name.lower() for f in fields.fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
-    inner = docs.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(kept)], F.col(f"`{text}`").cast("string").alias("t"))
-    schema = T.StructType([*inner.schema.fields[:-1], *[T.StructField(f"n{i}", f.dataType) for i, f in enumerate(fields.fields)]])
+    # A text that is returned as well goes to Python once.
+    at = kept.index(text) if text in kept and docs.schema[text].dataType == T.StringType() else len(kept)
+    apart = [F.col(f"`{text}`").cast("string").alias("t")] if at == len(kept) else []
+    inner = docs.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(kept)], *apart)
+    schema = T.StructType([*inner.schema.fields[: len(kept)], *[T.StructField(f"n{i}", f.dataType) for i, f in enumerate(fields.fields)]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         types = to_arrow_schema(T.StructType(fields.fields)).types
         for batch in batches:
-            for start, texts in chunks(batch.column(batch.num_columns - 1), block):
+            for start, texts in chunks(batch.column(at), block):
                 made = [a if isinstance(a, pa.Array) and a.type == t else pa.array(a, type=t) for a, t in zip(function(texts), types)]
-                carried = batch.slice(start, len(texts)).columns[:-1]
+                carried = batch.slice(start, len(texts)).columns[: len(kept)]
                 yield pa.RecordBatch.from_arrays([*carried, *made], names=schema.names)
 
     back = [F.col(f"k{i}").alias(c) for i, c in enumerate(kept)] + [F.col(f"n{i}").alias(f.name) for i, f in enumerate(fields.fields)]

@@ -310,10 +310,15 @@ def _remaining_links(docs: DataFrame, text: str, width: int, percent: int, n_doc
     by_hubs = True
     while True:
         rows = _rows_between(rarest, groups).checkpoint()
+        # Components only grow, so a shingle that one component holds stays with it and is never needed again.
+        rarest = rows.select("set_key", "n", "at", "shingle")
+        free_finished_shuffles(docs.sparkSession)
         outside = rows.where("component != largest")
         by_hubs = by_hubs and (outside.agg(F.avg("held")).first()[0] or 0) > CROWD
         pairs = _ordered(outside.alias("a").where(_early("a", "hub", percent)), "set_key", "hub.set_key") if by_hubs else _pairs_between(rows, percent)
-        more = _confirmed(docs, text, width, percent, _promising(pairs, classes).checkpoint()).checkpoint()
+        pairs = _promising(pairs, classes).checkpoint()
+        free_finished_shuffles(docs.sparkSession)
+        more = _confirmed(docs, text, width, percent, pairs).checkpoint()
         found = not more.isEmpty()
         if found:
             groups = connected_components(groups.select("set_key", "component").union(more)).withColumnRenamed("node", "set_key").checkpoint()
@@ -335,6 +340,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = classes.checkpoint()
 
     tried = _neighbours(_sorted_trees(classes)).checkpoint()
+    free_finished_shuffles(docs.sparkSession)
     links = _confirmed(docs, text, width, percent, tried).checkpoint()
     free_finished_shuffles(docs.sparkSession)
     groups = connected_components(links).withColumnRenamed("node", "set_key").checkpoint()
