@@ -31,8 +31,10 @@ from bizmarts.sources.storage import checkpoint_root
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose most toxic term is less likely toxic than the threshold."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model, keep=["row"])
-    return scored.where(F.col("toxicity") < THRESHOLD).select("row.*")
+    # Numbered names cannot clash with those of the scores.
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    scored = score_toxicity(docs.withColumnsRenamed(names), model, names["text"]).where(F.col("toxicity") < THRESHOLD)
+    return scored.select(*[F.col(own).alias(c) for c, own in names.items()])
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
