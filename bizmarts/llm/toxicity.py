@@ -33,6 +33,8 @@ MAX_TOXIC_DOCS, MAX_CLEAN_DOCS = 1000, 3000
 THRESHOLD = 0.3
 BEGINNINGS, ENDINGS = (3, 4, 5, 6, 7), (4,)
 SLOTS = 1 << 21
+#: Bytes of text that are scored at a time.
+BLOCK_BYTES = CHUNK_BYTES // 4
 
 RESULT = T.StructType(
     [
@@ -290,7 +292,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "te
 
         return score
 
-    return with_text_columns(docs, text, make, RESULT, keep)
+    return with_text_columns(docs, text, make, RESULT, keep, BLOCK_BYTES)
 
 
 def _span_type() -> pa.DataType:
