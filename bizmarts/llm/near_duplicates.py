@@ -234,13 +234,14 @@ def _rarest_shingles(docs: DataFrame, text: str, width: int, percent: int, n_doc
     return with_text_columns(docs, text, make, fields, keep=[]).where("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.first("rarest").alias("rarest"))
 
 
-def _shared_only(rarest: DataFrame) -> DataFrame:
-    """``rarest`` with the places (``at``) and shingles that several classes hold; most rare shingles are one class's own.
+def _shared_only(rarest: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rarest`` with the places (``at``) and shingles that several components hold; most rare shingles are one's own.
 
-    The shingles are counted alone, which takes few bytes each.  Those held by several classes go into a
+    For this a shingle travels with its component alone, which takes few bytes.  Those of several components go into a
     filter of fixed size; what it lets through by chance finds no partner later.
     """
-    again = rarest.select(F.explode("rarest").alias("k")).groupBy("k").agg(F.count("k").alias("n")).where("n > 1").select("k")
+    placed = rarest.join(groups.select("set_key", "component"), "set_key", "left").select(F.coalesce("component", "set_key").alias("c"), F.explode("rarest").alias("k"))
+    again = placed.groupBy("k").agg(F.min("c").alias("first"), F.max("c").alias("last")).where("first != last").select("k")
     wanted = rarest.sparkSession.sparkContext.broadcast(_filter_of(again))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,7 +306,7 @@ def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _remaining_links(docs: DataFrame, text: str, width: int, percent: int, n_docs: int, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """``groups`` (set_key, component) merged by every link between different components."""
-    rarest = _shared_only(_rarest_shingles(docs, text, width, percent, n_docs).checkpoint()).checkpoint()
+    rarest = _shared_only(_rarest_shingles(docs, text, width, percent, n_docs).checkpoint(), groups).checkpoint()
     free_finished_shuffles(docs.sparkSession)
     by_hubs = True
     while True:
