@@ -21,8 +21,9 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    """Along the first axis, so that one array operation covers all places at once."""
+    x = x - x.max(axis=0)
+    return x - np.log(np.exp(x).sum(axis=0))
 
 
 class RecurrentModel:
@@ -44,19 +45,30 @@ class RecurrentModel:
 
     def step(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after reading the words ``before``."""
-        x = self.p["x"][before]
+        x = self.p["x"].take(before, axis=0)
         gates = _squash(x[:, : 2 * STATE] + h @ self.p["gates"])
         z, r = gates[:, :STATE], gates[:, STATE:]
         n = np.tanh(x[:, 2 * STATE :] + (r * h) @ self.p["new"])
         return h + z * (n - h), z, r, n
 
+    def _class_logs(self, h: np.ndarray) -> np.ndarray:
+        """Log probability of each class (rows) after each state (columns)."""
+        return _log_softmax(self.p["classes"].T @ h.T + self.p["class_bias"][:, None])
+
+    def _word_logs(self, h: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Log probability of each word (rows) of a state's class; states are sorted by class, which ends at ``edges``."""
+        logits = np.empty((self.size, len(h)), np.float32)
+        for c, (a, b) in enumerate(zip(edges, edges[1:])):
+            if b > a:
+                logits[:, a:b] = self.p["words"][c].T @ h[a:b].T + self.p["word_bias"][c][:, None]
+        return _log_softmax(logits)
+
     def log_probabilities(self, h: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural log probability of each word (of its class only, for ``rest``) after each state."""
         group = words // self.size
-        found = _log_softmax(h @ self.p["classes"] + self.p["class_bias"])[np.arange(len(words)), group]
-        for c, at in _by_class(group, self.size):
-            logs = _log_softmax(h[at] @ self.p["words"][c] + self.p["word_bias"][c])
-            found[at] += logs[np.arange(len(at)), words[at] % self.size]
+        found = self._class_logs(h)[group, np.arange(len(words))]
+        order, edges = _by_class(group, self.size)
+        found[order] += self._word_logs(h[order], edges)[words[order] % self.size, np.arange(len(order))]
         return found
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -107,11 +119,11 @@ class RecurrentModel:
         lanes = min(LANES, 1 + len(stream) // (4 * WINDOW))
         steps = -(-len(stream) // lanes)
         stream = np.append(stream, np.full(lanes * steps - len(stream), END))
-        cut = np.concatenate([np.full((lanes, 1), END), stream.reshape(lanes, steps)], axis=1)
+        cut = np.concatenate([np.full((1, lanes), END), stream.reshape(lanes, steps).T])
         state = np.zeros((lanes, STATE), np.float32)
         for start in range(0, steps, WINDOW):
-            window = cut[:, start : start + WINDOW + 1]
-            gradient, state = self._gradient(window, state)
+            window = cut[start : start + WINDOW + 1]
+            gradient, state = self.gradient(window, state)
             self.count += 1
             for k, g in gradient.items():
                 g = np.clip(g / window.size, -1, 1)
@@ -129,48 +141,60 @@ class RecurrentModel:
             at += v.size
         self.forget_steps()
 
-    def _gradient(self, window: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Gradients of one window's negative log probability, and the state to go on from."""
+    def gradient(self, window: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Gradients of one window's negative log probability, and the state to go on from.
+
+        ``window`` has a row per step and a column per lane; its first row was predicted before.
+        """
         p, kept, states = self.p, [], []
-        for k in range(window.shape[1] - 1):
-            h = h * (window[:, k] != END)[:, None]
-            after, z, r, n = self.step(window[:, k], h)
+        goes_on = (window[:-1] != END)[:, :, None].astype(np.float32)
+        for before, same_text in zip(window[:-1], goes_on):
+            h = h * same_text
+            after, z, r, n = self.step(before, h)
             kept.append((h, z, r, n))
             states.append(after)
             h = after
-        every, words = np.concatenate(states), window[:, 1:].T.ravel()
+        every, words = np.concatenate(states), window[1:].ravel()
         group = words // self.size
-        g = {k: np.zeros_like(v) for k, v in p.items()}
-        error = np.exp(_log_softmax(every @ p["classes"] + p["class_bias"]))
-        error[np.arange(len(words)), group] -= 1
-        g["classes"], g["class_bias"] = every.T @ error, error.sum(axis=0)
-        back = error @ p["classes"].T
-        for c, at in _by_class(group, self.size):
-            error = np.exp(_log_softmax(every[at] @ p["words"][c] + p["word_bias"][c]))
-            error[np.arange(len(at)), words[at] % self.size] -= 1
-            g["words"][c], g["word_bias"][c] = every[at].T @ error, error.sum(axis=0)
-            back[at] += error @ p["words"][c].T
-        back = back.reshape(len(states), len(h), STATE)
-        carried, inputs = np.zeros_like(h), []
+        g = {}
+        error = np.exp(self._class_logs(every))
+        error[group, np.arange(len(words))] -= 1
+        g["classes"], g["class_bias"] = (error @ every).T, error.sum(axis=1)
+        back = error.T @ p["classes"].T
+        order, edges = _by_class(group, self.size)
+        sorted_states = every[order]
+        error = np.exp(self._word_logs(sorted_states, edges))
+        error[words[order] % self.size, np.arange(len(order))] -= 1
+        g["words"], g["word_bias"] = np.zeros_like(p["words"]), np.zeros_like(p["word_bias"])
+        through = np.empty_like(sorted_states)
+        for c, (a, b) in enumerate(zip(edges, edges[1:])):
+            if b > a:
+                own = error[:, a:b]
+                g["words"][c], g["word_bias"][c] = (own @ sorted_states[a:b]).T, own.sum(axis=1)
+                through[a:b] = own.T @ p["words"][c].T
+        back[order] += through
+        back = back.reshape(len(states), -1, STATE)
+        carried, inputs = np.zeros_like(h), np.empty((len(states), len(h), 3 * STATE), np.float32)
         for k in reversed(range(len(states))):
             before, z, r, n = kept[k]
             d = back[k] + carried
-            d_new = d * z * (1 - n * n)
-            d_reset = d_new @ p["new"].T
-            d_gates = np.concatenate([d * (n - before) * z * (1 - z), d_reset * before * r * (1 - r)], axis=1)
-            g["new"] += (r * before).T @ d_new
-            g["gates"] += before.T @ d_gates
-            inputs.append(np.concatenate([d_gates, d_new], axis=1))
-            carried = (d * (1 - z) + d_reset * r + d_gates @ p["gates"].T) * (window[:, k] != END)[:, None]
-        read = window[:, :-1].T[::-1].ravel()
-        order = np.argsort(read, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(read[order]) > 0))
-        g["x"][read[order][first]] = np.add.reduceat(np.concatenate(inputs)[order], first)
+            kept_on, d_new = d * (1 - z), d * z * (1 - n * n)
+            d_reset = (d_new @ p["new"].T) * r
+            inputs[k, :, :STATE] = kept_on * (n - before) * z
+            inputs[k, :, STATE : 2 * STATE] = d_reset * before * (1 - r)
+            inputs[k, :, 2 * STATE :] = d_new
+            carried = (kept_on + d_reset + inputs[k, :, : 2 * STATE] @ p["gates"].T) * goes_on[k]
+        inputs = inputs.reshape(-1, 3 * STATE)
+        held = np.concatenate([k[0] for k in kept])
+        g["gates"] = held.T @ inputs[:, : 2 * STATE]
+        g["new"] = (held * np.concatenate([k[2] for k in kept])).T @ inputs[:, 2 * STATE :]
+        read = window[:-1].ravel()
+        g["x"] = np.stack([np.bincount(read, column, minlength=self.rest + 1) for column in inputs.T.copy()], axis=1).astype(np.float32)
         return g, h
 
 
-def _by_class(group: np.ndarray, classes: int) -> list[tuple[int, np.ndarray]]:
-    """The places of each class but the last one."""
-    order = np.argsort(group, kind="stable")
+def _by_class(group: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all classes but the last one, sorted by class, and where each class starts and ends."""
+    order = np.argsort(group.astype(np.int16 if classes < 1 << 15 else np.int64), kind="stable")
     edges = np.searchsorted(group[order], np.arange(classes + 1))
-    return [(c, order[a:b]) for c, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    return order[: edges[-1]], edges

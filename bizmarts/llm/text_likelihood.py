@@ -2,10 +2,14 @@
 
 Words are counted over all training documents, and the recurrent model learns from
 all of them: in every round each task trains the shared weights on its own
-documents, and the results are averaged.  One in a hundred different words (a
-thousand at least), the most frequent ones, is predicted by the recurrent model
-one by one, the others as one class, within which a word's share of the corpus counts.  The counts of the 200,000 most frequent words go to every
-task; the rare ones that remain are joined by their hash, once per document and word.
+documents, and the results are averaged.  The most frequent words, which make up
+half of the corpus (a thousand at least), are predicted by the recurrent model
+one by one, the others as one class, within which a word's share of the corpus counts.
+The counts of the 200,000 most frequent words go to every task; the rare ones that
+remain are joined by their hash, once per document and word.
+
+Every text is split into words twice: to count them, and to write them down as
+numbers, from which the model then learns and scores.
 
 Edge cases: a null or empty text consists of its end only.  Without training
 documents every count is 0.
@@ -15,7 +19,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterator
-from math import ceil, log10, sqrt
+from math import ceil, isqrt, log10
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +33,17 @@ from bizmarts.llm.hashing import BLANKS, Words, chunks, mix
 from bizmarts.llm.recurrent import END, RecurrentModel
 from bizmarts.sources.storage import checkpoint_root
 
-#: Words whose counts go to every task (more if more are listed), and different words for each listed one.
-COMMON_WORDS, WORDS_PER_LISTED = 200_000, 100
-#: Rounds of training, words that a task trains on at a time, words for which another task is worth while, and words to see at least.
+#: Words whose counts go to every task.
+COMMON_WORDS = 200_000
+#: Share of all words that the recurrent model predicts one by one, and its smallest number of classes.
+LISTED_SHARE, LEAST_CLASSES = 0.5, 32
+#: Rounds of training, words that a task trains on at a time, words of the first task, and words to see at least.
 ROUNDS, STREAM, TASK_WORDS, LEAST_SEEN = 4, 1 << 20, 1 << 20, 1_000_000
 #: Weights that are averaged together.
 PART = 1 << 14
 END_KEY = np.int64(0)
-#: Bytes of text that are scored together.
-BLOCK_BYTES = 1 << 24
+#: Bytes of word numbers that are scored together.
+BLOCK_BYTES = 1 << 22
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,17 +70,25 @@ def _text_keys(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Counts:
-    """Corpus counts of the most frequent words, in order of their hash."""
+    """Corpus counts of the most frequent words, in order of their hash.
 
-    def __init__(self, words: np.ndarray, n: np.ndarray, rest: int):
-        self.rest = rest
-        order = np.argsort(words)
-        self.words, self.n = words[order], n[order]
-        listed = np.full(len(words), rest)
-        frequent = np.flatnonzero(words != END_KEY)[: rest - 1]
+    ``words`` come by falling count.  The first of them that make up LISTED_SHARE of all
+    ``total`` words get a number of their own, in ``size`` classes of ``size`` words.
+    """
+
+    def __init__(self, words: np.ndarray, n: np.ndarray, total: int):
+        frequent = np.flatnonzero(words != END_KEY)
+        needed = int(np.searchsorted(np.cumsum(n[frequent]), LISTED_SHARE * total)) + 1
+        self.size = max(LEAST_CLASSES, isqrt(min(needed, len(frequent))) + 1)
+        self.rest = self.size**2
+        frequent = frequent[: self.rest - 1]
+        listed = np.full(len(words), self.rest)
         listed[frequent] = np.arange(1, len(frequent) + 1)
         listed[words == END_KEY] = END
-        self.number = listed[order]
+        order = np.argsort(words)
+        self.words, self.n, self.number = words[order], n[order], listed[order]
+        #: The smallest type that holds every number.
+        self.number_type = np.min_scalar_type(self.rest)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count (-1 if the word isn't here) and the recurrent model's number of each word."""
@@ -85,44 +99,62 @@ class Counts:
         return np.where(here, self.n[at], -1), np.where(here, self.number[at], np.where(keys == END_KEY, END, self.rest))
 
 
-def _rare_words(counts):
-    """Per distinct text: its words that are not among the frequent ones, and how often it has them."""
+def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, kind))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = counts.value
-        for batch in batches:
-            for _, texts in chunks(batch.column(0)):
-                keys, bounds = word_keys(texts)
-                of = _text_keys(keys, bounds)
-                once = np.zeros(len(of), bool)
-                once[np.unique(of, return_index=True)[1]] = True
-                rare = (common.find(keys)[0] < 0) & np.repeat(once, np.diff(bounds))
-                texts_of = np.repeat(of, np.diff(bounds))[rare]
-                keys = keys[rare]
-                order = np.lexsort((keys, texts_of))
-                keys, texts_of = keys[order], texts_of[order]
-                first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (texts_of[1:] != texts_of[:-1]))[: len(keys)])
-                copies = np.diff(np.append(first, len(keys)))
-                yield pa.RecordBatch.from_arrays([pa.array(texts_of[first]), pa.array(keys[first]), pa.array(copies.astype(np.int32))], names=["text_key", "word", "times"])
-
-    return find
-
-
-def _frequent_words(counts: DataFrame, rest: int) -> Counts:
-    """The words above the lowest count that at most COMMON_WORDS words (or ``rest``, if more) exceed.
+
+def _rare_words(keys: np.ndarray, bounds: np.ndarray, text_keys: np.ndarray, rare: np.ndarray) -> list[pa.Array]:
+    """Per text, its distinct words where ``rare`` holds, and how often it has them; nothing for a repeated text."""
+    once = np.zeros(len(text_keys), bool)
+    once[np.unique(text_keys, return_index=True)[1]] = True
+    lengths = np.diff(bounds)
+    at = rare & np.repeat(once, lengths)
+    text, keys = np.repeat(np.arange(len(text_keys)), lengths)[at], keys[at]
+    order = np.lexsort((keys, text))
+    text, keys = text[order], keys[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[: len(keys)])
+    times, sizes = np.diff(np.append(first, len(keys))), np.bincount(text[first], minlength=len(text_keys))
+    return [_lists(keys[first], sizes, pa.int64()), _lists(times, sizes, pa.int32())]
+
+
+def _frequent_words(counts: DataFrame, total: int) -> Counts:
+    """The words above the lowest count that at most COMMON_WORDS words exceed.
 
     The count comes from a table of how many words have each count, so no task sorts the whole vocabulary.
     """
-    most = max(COMMON_WORDS, rest)
-    sizes = counts.groupBy("n").agg(F.count("word").alias("words")).orderBy(F.desc("n")).limit(most + 1).collect()
+    sizes = counts.groupBy("n").agg(F.count("word").alias("words")).orderBy(F.desc("n")).limit(COMMON_WORDS + 1).collect()
     least, held = 0, 0
     for n, words in sizes:
         held += words
-        if held > most:
+        if held > COMMON_WORDS:
             least = n
             break
     found = counts.where(F.col("n") > least).orderBy(F.desc("n"), "word").toArrow()
-    return Counts(found.column("word").to_numpy(), found.column("n").to_numpy(), rest)
+    return Counts(found.column("word").to_numpy(), found.column("n").to_numpy(), total)
+
+
+NUMBERED = "n_tokens bigint, text_key bigint, common bigint, base double, outside double, numbers binary, rare array<bigint>, times array<int>"
+
+
+def _numbered(docs: DataFrame, text: str, keep: list[str], shared: Broadcast, rest_size: int) -> DataFrame:
+    """Every text as the recurrent model's word numbers, with the sums of its frequent words and its rare words apart."""
+
+    def make():
+        common = shared.value
+
+        def number(texts: pa.Array) -> list:
+            keys, bounds = word_keys(texts)
+            n, number = common.find(keys)
+            logs, text_keys = np.log10(np.maximum(n, 0) + 1.0), _text_keys(keys, bounds)
+            add = lambda x: np.add.reduceat(x, bounds[:-1])
+            flat = number.astype(common.number_type)
+            numbers = pa.array([part.tobytes() for part in np.split(flat, bounds[1:-1])], pa.binary())
+            outside = add(np.where(number == common.rest, logs - log10(rest_size), 0.0))
+            return [np.diff(bounds), text_keys, add((n > 0).astype(np.int64)), add(logs), outside, numbers, *_rare_words(keys, bounds, text_keys, n < 0)]
+
+        return number
+
+    return with_text_columns(docs, text, make, T.StructType.fromDDL(NUMBERED), keep)
 
 
 def _mean_weights(rows: pa.Table) -> pa.Table:
@@ -133,29 +165,34 @@ def _mean_weights(rows: pa.Table) -> pa.Table:
     return pa.table({"part": rows.column("part")[:1], "weights": pa.array([mean.tobytes()], pa.binary())})
 
 
-def _train(learned: DataFrame, common: Broadcast, total: int, size: int) -> RecurrentModel:
-    """The recurrent model after every text of ``learned`` was trained on; few texts are repeated."""
+def _train(learned: DataFrame, common: Broadcast, total: int) -> RecurrentModel:
+    """The recurrent model after every text of ``learned`` (its ``numbers``, dealt by ``place``) was trained on; few texts are repeated.
+
+    The number of tasks grows with the square root of the corpus, whatever the cluster:
+    more words mean both more tasks to average and longer training in each.
+    """
     spark = learned.sparkSession.sparkContext
-    model, words = RecurrentModel(size), common.value
+    words = common.value
+    model, kind = RecurrentModel(words.size), words.number_type
     counts = np.bincount(words.number, words.n, minlength=model.rest + 1)
     counts[model.rest] = total - counts[: model.rest].sum()
     model.start(counts)
-    tasks = max(1, min(spark.defaultParallelism, total // TASK_WORDS))
+    tasks = 1 + isqrt(total // TASK_WORDS)
     repeats = max(1, LEAST_SEEN // max(total, 1))
     for turn in range(ROUNDS):
         shared, rate = spark.broadcast(model), 0.01 * (1 - 0.9 * turn / ROUNDS)
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            mine, find, held, seen = copy.deepcopy(shared.value), common.value.find, [], 0
+            mine, held, waiting, seen = copy.deepcopy(shared.value), [], 0, 0
             for batch in batches:
-                for _, texts in chunks(batch.column(0)):
-                    held.append(find(word_keys(texts)[0])[1])
-                    if sum(map(len, held)) >= STREAM:
-                        seen += sum(map(len, held))
+                for text in batch.column(0):
+                    held.append(np.frombuffer(text.as_buffer(), kind))
+                    waiting += len(held[-1])
+                    if waiting >= STREAM:
                         mine.train(np.concatenate(held), rate)
-                        held = []
+                        held, waiting, seen = [], 0, seen + waiting
             if held:
-                seen += sum(map(len, held))
+                seen += waiting
                 for _ in range(repeats):
                     mine.train(np.concatenate(held), rate)
             if seen:
@@ -163,7 +200,7 @@ def _train(learned: DataFrame, common: Broadcast, total: int, size: int) -> Recu
                 parts = [flat[i : i + PART].tobytes() for i in range(0, len(flat), PART)]
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts)), pa.array(parts, pa.binary())], names=["part", "seen", "weights"])
 
-        own = learned.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).coalesce(tasks)
+        own = learned.where(F.pmod("place", F.lit(ROUNDS)) == turn).repartition(tasks, "place").sortWithinPartitions("place").select("numbers")
         made = own.mapInArrow(train, "part int, seen bigint, weights binary").groupBy("part").applyInArrow(_mean_weights, "part int, weights binary")
         found = sorted(made.collect())
         if found:
@@ -171,52 +208,50 @@ def _train(learned: DataFrame, common: Broadcast, total: int, size: int) -> Recu
     return model
 
 
+def _scored(numbered: DataFrame, learned_model: Broadcast, kind: np.dtype) -> DataFrame:
+    """``numbered`` with the recurrent model's log10 probability of each text (``model``) in place of its ``numbers``."""
+    columns = [c for c in numbered.columns if c != "numbers"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in chunks(batch.column(0), BLOCK_BYTES):
+                logs = learned_model.value.score([np.frombuffer(t.as_buffer(), kind) for t in texts]) / np.log(10)
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, len(texts)).columns[1:], pa.array(logs)], names=[*columns, "model"])
+
+    schema = T.StructType([*numbered.select(*columns).schema.fields, T.StructField("model", T.DoubleType())])
+    return numbered.select("numbers", *columns).mapInArrow(score, schema)
+
+
 def text_likelihoods(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (log10 probability
     by add-one smoothed word counts) and ``score`` (by the recurrent model), learned where ``learn`` holds."""
     spark = docs.sparkSession
     checkpoint_root(spark)
-    body = docs.select(F.col(text).cast("string").alias("text"))
-    learned = docs.where(learn).select(F.col(text).cast("string").alias("text"))
-    counts = learned.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    docs = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"), learn.alias("learn"))
+    counts = docs.where("learn").select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    size = max(32, ceil(sqrt(distinct / WORDS_PER_LISTED)))
-    common = _frequent_words(counts, size * size)
-    shared = spark.sparkContext.broadcast(common)
-    model = _train(learned, shared, total, size)
-    listed = int(common.n[common.number != common.rest].sum())
+    common = _frequent_words(counts, total)
+    listed = common.number != common.rest
     # Of words outside the list: all tokens, all distinct words and one for unknown ones.
-    rest_size = (total - listed) + (distinct - int((common.number != common.rest).sum())) + 1
-
-    learned_model = spark.sparkContext.broadcast(model)
-    rare = body.mapInArrow(_rare_words(shared), "text_key bigint, word bigint, times int").repartition("word").distinct()
-    seen = rare.join(counts, "word").groupBy("text_key").agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"), F.sum("times").alias("known"))
-
-    fields = T.StructType([T.StructField(n, t) for n, t in (("n_tokens", T.LongType()), ("text_key", T.LongType()), ("common", T.LongType()), ("base", T.DoubleType()), ("model", T.DoubleType()))])
-
-    def make():
-        common, model = shared.value, learned_model.value
-
-        def score(texts: pa.Array) -> list[np.ndarray]:
-            keys, bounds = word_keys(texts)
-            n, number = common.find(keys)
-            logs = np.log10(np.maximum(n, 0) + 1.0)
-            add = lambda x: np.add.reduceat(x, bounds[:-1])
-            outside = add(np.where(number == common.rest, logs - log10(rest_size), 0.0))
-            recurrent = model.score(np.split(number, bounds[1:-1])) / np.log(10)
-            return [np.diff(bounds), _text_keys(keys, bounds), add((n > 0).astype(np.int64)), add(logs), recurrent + outside]
-
-        return score
+    rest_size = (total - int(common.n[listed].sum())) + (distinct - int(listed.sum())) + 1
+    shared = spark.sparkContext.broadcast(common)
 
-    scored = with_text_columns(docs, text, make, fields, [doc_id], BLOCK_BYTES)
+    numbered = _numbered(docs, "text", ["id", "learn"], shared, rest_size).checkpoint()
+    rare = numbered.select("text_key", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("text_key", F.col("r.rare").alias("word"), "r.times")
+    seen = (
+        rare.repartition("word").distinct().join(counts, "word")
+        .groupBy("text_key").agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"), F.sum("times").alias("known"))
+    )
+    model = _train(numbered.where("learn").select("numbers", F.xxhash64("id", "text_key").alias("place")), shared, total)
+    scored = _scored(numbered.drop("learn", "rare", "times"), spark.sparkContext.broadcast(model), common.number_type)
     logs = F.coalesce("logs", F.lit(0.0))
     return scored.join(seen, "text_key", "left").select(
-        doc_id,
+        F.col("id").alias(doc_id),
         "n_tokens",
         (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("base") + logs - F.col("n_tokens") * log10(total + distinct + 1)).alias("base_score"),
-        (F.col("model") + logs).alias("score"),
+        (F.col("model") + F.col("outside") + logs).alias("score"),
     )
 
 
