@@ -113,6 +113,48 @@ def test_overrun_risk_learns_held_out(spark):
     assert min(fast) > max(slow)
 
 
+def test_overrun_risk_weighs_spending_against_elapsed_time(spark):
+    # Made-up projects of 100 days: those spending faster than planned overrun.
+    rng = random.Random(8)
+    start = dt.date(2023, 1, 1)
+    projects, expenses = [], []
+    for p in range(200):
+        projects.append((p, Decimal(1000), start, start + dt.timedelta(days=100), "Closed"))
+        pace = rng.uniform(0.05, 1.9)
+        expenses += [(p, Decimal(f"{pace * rng.uniform(80, 120):.2f}"), start + dt.timedelta(days=d)) for d in range(0, 100, 10)]
+    as_of = dt.date(2025, 1, 1)
+    for p, elapsed, spent in ((1000, 90, 50), (1001, 60, 950)):
+        began = as_of - dt.timedelta(days=elapsed)
+        projects.append((p, Decimal(1000), began, began + dt.timedelta(days=100), "Active"))
+        expenses.append((p, Decimal(spent), began))
+    pr = spark.createDataFrame(projects, "project_id bigint, budget decimal(18,2), start_date date, end_date date, status string")
+    ex = spark.createDataFrame(expenses, "project_id bigint, expense_amount decimal(18,2), expense_date date")
+    tk = spark.createDataFrame([], "task_id bigint, project_id bigint, assigned_to bigint, status string, updated_at timestamp")
+    risk = {r.project_id: r.overrun_probability for r in M.project_overrun_risk(pr, ex, tk, as_of="2025-01-01").collect()}
+    assert set(risk) == {1000, 1001}
+    assert risk[1000] < 0.2 and risk[1001] > 0.8
+
+
+def test_past_projects_are_observed_along_their_schedule(spark):
+    start = dt.date(2023, 1, 1)
+    pr = spark.createDataFrame(
+        [(1, Decimal(100), start, start + dt.timedelta(days=100), "Closed")],
+        "project_id bigint, budget decimal(18,2), start_date date, end_date date, status string",
+    )
+    ex = spark.createDataFrame(
+        [(1, Decimal(40), start + dt.timedelta(days=20)), (1, Decimal(70), start + dt.timedelta(days=60))],
+        "project_id bigint, expense_amount decimal(18,2), expense_date date",
+    )
+    tk = spark.createDataFrame(
+        [(5, 1, 9, "Open", dt.datetime(2023, 1, 2)), (5, 1, 9, "Completed", dt.datetime(2023, 2, 20)), (6, 1, 9, "Open", dt.datetime(2023, 3, 1))],
+        "task_id bigint, project_id bigint, assigned_to bigint, status string, updated_at timestamp",
+    )
+    rows = sorted(M.project_progress_features(pr, ex, tk, "2025-01-01").collect(), key=lambda r: r.elapsed_fraction)
+    assert [(r.elapsed_fraction, r.spend_ratio, r.task_completion, r.overran) for r in rows] == [
+        (0.1, 0.0, 0.0, 1.0), (0.3, 0.4, 0.0, 1.0), (0.5, 0.4, 1.0, 1.0), (0.7, 1.1, 0.5, 1.0), (0.9, 1.1, 0.5, 1.0)
+    ]
+
+
 def _brute_force_duplicates(rows):
     """Pairwise version: union records sharing an email; attach email-less
     records to the single emailed person carrying the same name."""
