@@ -306,7 +306,9 @@ def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _remaining_links(docs: DataFrame, text: str, width: int, percent: int, n_docs: int, classes: DataFrame, groups: DataFrame) -> DataFrame:
     """``groups`` (set_key, component) merged by every link between different components."""
-    rarest = _shared_only(_rarest_shingles(docs, text, width, percent, n_docs).checkpoint(), groups).checkpoint()
+    rarest = _rarest_shingles(docs, text, width, percent, n_docs).checkpoint()
+    free_finished_shuffles(docs.sparkSession)
+    rarest = _shared_only(rarest, groups).checkpoint()
     free_finished_shuffles(docs.sparkSession)
     by_hubs = True
     while True:
