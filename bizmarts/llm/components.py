@@ -10,14 +10,13 @@ gathered in one place: its minimum is combined per task and joined back.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizmarts.sources.storage import checkpoint_root
+from bizmarts.sources.storage import checkpoint_root, free_finished_shuffles
 
 #: Links that a task merges at a time.
 BLOCK = 1_000_000
@@ -61,16 +60,6 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield forest.stars()
 
 
-def free_finished_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished passes.
-
-    It deletes them once the driver's memory is collected, which a driver with
-    much memory seldom does by itself, while every pass leaves more files.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def _pairs(*pairs: tuple[str, str]) -> Column:
     """One row (a, b) for each of the given pairs of columns."""
     return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]))

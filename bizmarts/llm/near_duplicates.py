@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizmarts.llm.columns import with_text_columns
-from bizmarts.llm.components import connected_components, free_finished_shuffles
+from bizmarts.llm.components import connected_components
 from bizmarts.llm.hashing import BLANKS, SET_BITS, Words, chunks, distinct_per_text, mix, shingles
-from bizmarts.sources.storage import checkpoint_root
+from bizmarts.sources.storage import checkpoint_root, free_finished_shuffles
 
 HASHES, TREES, DEPTH = 48, 16, 3
 #: Signatures that agree in fewer places belong to sets with a similarity below 0.8 (by five standard deviations).

@@ -102,6 +102,17 @@ def test_recommendations_stay_with_a_customers_own_products(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
 
 
+def test_recommendations_are_the_same_in_slices(spark):
+    """Made-up purchases; one customer and one product have so many that they are dealt over several places."""
+    rng = random.Random(3)
+    purchases = [(c, rng.randrange(200), rng.sample(range(1, 60), 6) + [0]) for c in range(40)] + [(99, 5, list(range(0, 450, 2)))]
+    orders, items = _orders(purchases)
+    products = spark.createDataFrame([(p, True) for p in range(500)], "product_id bigint, active boolean")
+    frames = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(items, ITEMS), products
+    whole, sliced = (sorted(map(tuple, R.product_recommendations(*frames, as_of="2024-09-01", slice_purchases=n).collect())) for n in (10**6, 200))
+    assert sliced == whole and len(whole) == 10 * 41
+
+
 def test_recommendations_end_when_nothing_is_left(spark):
     orders, items = _orders([(1, 0, [1, 2]), (2, 1, [3])])
     products = spark.createDataFrame([(1, True), (2, True), (3, True), (4, None)], "product_id bigint, active boolean")
