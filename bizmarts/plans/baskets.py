@@ -9,6 +9,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizmarts.operators.joins import hashed
 from bizmarts.plans.orders import ORDER_COLUMNS, current_orders_model
 from bizmarts.sources import load_table
 from bizmarts.sources.storage import checkpoint_root
@@ -31,7 +32,7 @@ def products_bought_together(items: DataFrame, min_orders: int = 5, part_size: i
     """
     baskets = items.where((F.col("quantity") > 0) & F.col("product_id").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "product_id").distinct()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets")).where(F.col("_baskets") >= min_orders)
-    frequent = baskets.join(sold.select("product_id"), "product_id", "left_semi")
+    frequent = baskets.join(hashed(sold.select("product_id")), "product_id", "left_semi")
     parts = frequent.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("_parts"), F.count(F.lit(1)).alias("_size"))
     dealt = frequent.join(parts.where("_size > 1"), "order_id").select(
         "order_id", "product_id", "_parts", F.pmod(F.xxhash64("product_id"), "_parts").cast("int").alias("_part")
@@ -85,7 +86,7 @@ def purchase_sequences(orders: DataFrame, items: DataFrame, products: DataFrame,
     bought = (
         items.where(F.col("quantity") > 0)
         .select("order_id", "product_id")
-        .join(products.where(F.col("category_id").isNotNull()).select("product_id", "category_id"), "product_id")
+        .join(hashed(products.where(F.col("category_id").isNotNull()).select("product_id", "category_id")), "product_id")
         .join(dated.select("order_id", "customer_id", "order_date"), "order_id")
     )
     days = bought.groupBy("customer_id", "order_date").agg(F.collect_set("category_id").alias("_categories"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizmarts.functions.sql_text import ORDER_LINES_ENRICHED_SQL
+from bizmarts.operators.joins import hashed
 from bizmarts.operators.running import totals_before
 from bizmarts.plans.orders import ITEM_COLUMNS, enriched_lines
 from bizmarts.sources import load_table
@@ -46,7 +47,7 @@ def mispriced_order_lines(items: DataFrame, factor: int = 10) -> DataFrame:
     price, normal, times = F.col("unit_price"), F.col("usual_price"), F.lit(factor)
     return (
         items.select(*ITEM_COLUMNS)
-        .join(usual, "product_id")
+        .join(hashed(usual), "product_id")
         .where((price > normal * times) | (price * times < normal))
         .select(*ITEM_COLUMNS, "usual_price", ((price - normal) * F.col("quantity")).cast("decimal(38,3)").alias("distortion"))
     )

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizmarts.operators.joins import hashed
 from bizmarts.plans.orders import ITEM_COLUMNS, ORDER_COLUMNS, current_orders_model
 from bizmarts.sources import RAW_TABLES, TABLE_SCHEMAS, load_table, write_table
 
@@ -90,7 +91,7 @@ def quarantine_order_lines(items: DataFrame, orders: DataFrame, products: DataFr
     """
     order_ids = orders.select("order_id").distinct().withColumn("_order_known", F.lit(True))
     product_ids = products.select("product_id").distinct().withColumn("_product_known", F.lit(True))
-    checked = items.select(*ITEM_COLUMNS).join(order_ids, "order_id", "left").join(product_ids, "product_id", "left")
+    checked = items.select(*ITEM_COLUMNS).join(order_ids, "order_id", "left").join(hashed(product_ids), "product_id", "left")
     reason = (
         F.when(F.col("_order_known").isNull(), F.lit("unknown_order"))
         .when(F.col("_product_known").isNull(), F.lit("unknown_product"))

@@ -17,6 +17,7 @@ from bizmarts.functions.sql_text import (
     exact_percent_sql,
     exact_round_ratio_sql,
 )
+from bizmarts.operators.joins import hashed
 from bizmarts.operators.ranking import sort_nulls_high, top_k_per_group
 from bizmarts.plans import lookups
 from bizmarts.plans.orders import (
@@ -73,7 +74,7 @@ def regional_category_sales(
     product_category = products.select("product_id", "category_id").join(lookups.categories(codes), "category_id", "inner")
     lines = (
         recent.join(items.select("order_id", "product_id", "quantity", "unit_price"), "order_id", "inner")
-        .join(product_category, "product_id", "inner")
+        .join(hashed(product_category), "product_id", "inner")
     )
     price = F.col("unit_price")
     grouped = lines.groupBy(

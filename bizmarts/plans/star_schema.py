@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bizmarts.functions.sql_text import CURRENT_ORDERS_SQL
 from bizmarts.functions.text import strip_lower
+from bizmarts.operators.joins import hashed
 from bizmarts.operators.latest import latest_row_per_key
 from bizmarts.plans.orders import ITEM_COLUMNS, ORDER_COLUMNS, current_orders_model
 from bizmarts.plans.quality import quarantine_order_lines, write_quarantine
@@ -49,7 +50,7 @@ def sales_facts(accepted: DataFrame, orders: DataFrame, products: DataFrame, cus
         accepted.select(*ITEM_COLUMNS)
         .distinct()
         .join(placed, "order_id")
-        .join(sorted_products.select("product_id", known("category_member").alias("category_id")), "product_id")
+        .join(hashed(sorted_products.select("product_id", known("category_member").alias("category_id"))), "product_id")
         .select(
             "order_id", "line_number", "order_date", "status", "customer_id", "region_id", "category_id", "product_id", "quantity", "unit_price",
             (F.col("unit_price") * F.col("quantity")).cast("decimal(29,2)").alias("amount"),

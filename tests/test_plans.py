@@ -105,3 +105,14 @@ def test_latest_rows_and_top_k_limit_before_the_shuffle(spark):
     items = load_table(spark, sf_dir(), "order_items").groupBy("product_id", "order_id").count()
     top = plan_text(top_k_per_group(items, ["product_id"], [F.col("count").desc(), F.col("order_id")], 5, "k"))
     assert "WindowGroupLimit" in top
+
+
+def test_lines_of_a_frequent_product_are_not_sorted_for_the_product_join(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(O.enriched_lines(spark, sf_dir()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin [product_id" in text
+    assert "SortMergeJoin [product_id" not in text
