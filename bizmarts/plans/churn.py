@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizmarts.functions.dates import AsOf, as_of_column, utc_midnight
@@ -21,17 +21,21 @@ def ordering_history(orders: DataFrame, as_of: AsOf, horizon_days: int, past: in
     """How each customer had ordered at ``as_of`` and at ``past`` earlier dates, each ``horizon_days`` before the next.
 
     At each date only order versions recorded before it count, so an earlier date
-    knows no more than was known then.  The versions of an order that count at the different dates
-    come from one aggregation.  ``lapsed`` is 1 where no order is dated in the
+    knows no more than was known then.  Each version counts from when it was recorded until the
+    next one of its order was, so an order is one narrow row for most of the work.  ``lapsed`` is 1 where no order is dated in the
     ``horizon_days`` from an earlier date on, and NULL at ``as_of`` itself.
     """
     today = as_of_column(as_of)
     dates = [F.date_sub(today, horizon_days * back) for back in range(past + 1)]
-    version = F.struct("updated_at", "status", "region_id", "customer_id", "order_date")
     known = orders.where(F.col("updated_at") < utc_midnight(today))
-    states = known.groupBy("order_id").agg(*[F.max(F.when(F.col("updated_at") < utc_midnight(d), version)).alias(f"_{back}") for back, d in enumerate(dates)])
-    at_dates = F.array(*[F.struct(F.lit(back).alias("back"), d.alias("date"), F.col(f"_{back}").alias("order")) for back, d in enumerate(dates)])
-    placed = states.select(F.explode(at_dates).alias("s")).select("s.back", "s.date", F.col("s.order.customer_id").alias("customer_id"), F.col("s.order.order_date").alias("order_date"))
+    in_turn = Window.partitionBy("order_id").orderBy("updated_at", "status", "region_id", "customer_id", "order_date")
+    versions = known.select("customer_id", "order_date", "updated_at", F.lead("updated_at").over(in_turn).alias("_replaced_at"))
+
+    def counts_at(date: Column) -> Column:
+        return (F.col("updated_at") < utc_midnight(date)) & (F.col("_replaced_at").isNull() | (F.col("_replaced_at") >= utc_midnight(date)))
+
+    at_dates = F.array_compact(F.array(*[F.when(counts_at(d), F.struct(F.lit(back).alias("back"), d.alias("date"))) for back, d in enumerate(dates)]))
+    placed = versions.select("customer_id", "order_date", F.explode(at_dates).alias("s")).select("s.back", "s.date", "customer_id", "order_date")
     before = placed.where(F.col("customer_id").isNotNull() & (F.col("order_date") < F.col("date")))
     age = F.datediff("date", "order_date")
     figures = before.groupBy("back", "customer_id").agg(
@@ -42,7 +46,7 @@ def ordering_history(orders: DataFrame, as_of: AsOf, horizon_days: int, past: in
         F.count_if(age <= 365).alias("_year"),
     )
     # What came after an earlier date is judged by what is known today.
-    now = states.select(F.col("_0.customer_id").alias("customer_id"), F.floor(F.datediff(F.date_sub(today, 1), F.col("_0.order_date")) / horizon_days).alias("back"))
+    now = versions.where(F.col("_replaced_at").isNull()).select("customer_id", F.floor(F.datediff(F.date_sub(today, 1), "order_date") / horizon_days).alias("back"))
     came = now.where(F.col("back").between(0, past - 1)).select((F.col("back") + 1).cast("int").alias("back"), "customer_id", F.lit(0.0).alias("_came")).distinct()
     return figures.join(came, ["back", "customer_id"], "left").select(
         "back",
