@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bizmarts.functions import classify_restock, rounded_percent, utc_date
 from bizmarts.functions.sql_text import CURRENT_ORDERS_SQL, ORDER_LINES_ENRICHED_SQL, exact_percent_sql
+from bizmarts.operators.joins import hashed
 from bizmarts.operators.ranking import sort_nulls_high, sort_nulls_low
 from bizmarts.operators.running import totals_before
 from bizmarts.plans.orders import ORDER_COLUMNS, current_orders_model, enriched_lines
@@ -88,21 +89,18 @@ SELECT *, {exact_percent_sql('restock_needed', 'active_products')} AS restock_pe
 def supplier_sales_summary(lines: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Sales, units, distinct products and orders per supplier over current-order lines.
 
-    Lines are first summed per (product, order), so a product on a tenth of all
-    lines is combined map-side before it meets the supplier dimension.
+    Lines meet their supplier unsummed: an order seldom holds a product twice, so
+    sums per product and order would take as much memory as the lines.
     """
-    per_product_order = lines.groupBy("product_id", "order_id").agg(
-        F.sum("line_amount").alias("_sales"), F.sum("quantity").alias("_units")
-    )
     supplied = products.select("product_id", "supplier_id").join(
         suppliers.select("supplier_id", "supplier_name"), "supplier_id", "inner"
     )
     return (
-        per_product_order.join(supplied, "product_id", "inner")
+        lines.join(hashed(supplied), "product_id", "inner")
         .groupBy("supplier_id", "supplier_name")
         .agg(
-            F.sum("_sales").cast("decimal(38,2)").alias("sales"),
-            F.sum("_units").cast("bigint").alias("units"),
+            F.sum("line_amount").cast("decimal(38,2)").alias("sales"),
+            F.sum("quantity").cast("bigint").alias("units"),
             F.count_distinct("product_id").alias("products_sold"),
             F.count_distinct("order_id").alias("orders"),
         )
@@ -181,7 +179,7 @@ def supplier_lead_time(orders: DataFrame, items: DataFrame, products: DataFrame,
     )
     pairs = (
         items.select("order_id", "product_id")
-        .join(products.select("product_id", "supplier_id").where(F.col("supplier_id").isNotNull()), "product_id")
+        .join(hashed(products.select("product_id", "supplier_id").where(F.col("supplier_id").isNotNull())), "product_id")
         .select("order_id", "supplier_id")
         .distinct()
     )
