@@ -223,7 +223,7 @@ def test_churn_risk_knows_slow_and_quick_customers(spark):
 
 
 def test_churn_history_shuffles_each_order_version_once(spark):
-    orders = spark.createDataFrame([(1, 7, 1, d("2026-01-05"), "Shipped", at("2026-01-06 00:00:00"))], ORDERS)
+    orders = spark.createDataFrame([(1, 7, 1, d("2026-01-05"), "Shipped", at("2026-01-06"))], ORDERS)
     plan = churn.ordering_history(orders, "2026-06-30", 90, 4)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(order_id" in plan and "max(CASE WHEN" not in plan
 

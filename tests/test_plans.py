@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bizmarts.plans import customers as C
 from bizmarts.plans import inventory as I
+from bizmarts.plans import models as M
 from bizmarts.plans import orders as O
 from bizmarts.plans import projects as P
 from bizmarts.plans import sales as S
@@ -116,3 +117,8 @@ def test_lines_of_a_frequent_product_are_not_sorted_for_the_product_join(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin [product_id" in text
     assert "SortMergeJoin [product_id" not in text
+
+
+def test_sales_forecast_sums_the_lines_once(spark):
+    text = plan_text(M.sales_forecast_by_region_category(O.enriched_lines(spark, sf_dir()), as_of="2026-06-30"))
+    assert "order_items" not in text
