@@ -17,7 +17,7 @@ from bizmarts.functions.sql_text import (
     exact_percent_sql,
     exact_round_ratio_sql,
 )
-from bizmarts.operators.joins import hashed
+from bizmarts.operators.joins import hashed, tasks_for
 from bizmarts.operators.ranking import sort_nulls_high, top_k_per_group
 from bizmarts.plans import lookups
 from bizmarts.plans.orders import (
@@ -58,42 +58,58 @@ def regional_category_sales(
     Plan: the date bound is one literal pushed to the order scan; regions and
     categories are broadcast (fixed code list); the customer join only tests
     existence, so it runs as a left-semi join on the filtered orders before the
-    line join.
+    line join.  Lines meet their product first, and are then summed up per order
+    and per customer, in as many tasks as the number of lines asks for.  Distinct
+    orders and customers are thereby counted without a task that keeps ever more
+    of them in memory as the tables grow.
     """
     require_columns(orders, "orders", ["order_id", "customer_id", "region_id", "order_date", "status"])
     require_columns(items, "order_items", ["order_id", "product_id", "quantity", "unit_price"])
     require_columns(products, "products", ["product_id", "category_id"])
     require_columns(customers, "customers", ["customer_id"])
+    tasks = tasks_for(items)
     sales_regions = lookups.regions(codes).where(F.col("region_name").isin(list(region_names)))
     recent = (
         orders.select("order_id", "customer_id", "region_id", "order_date", "status")
         .where(F.col("order_date") >= years_back_start(as_of, years_back))
         .join(sales_regions, "region_id", "inner")
         .join(customers.select("customer_id"), "customer_id", "left_semi")
+        .select(
+            "order_id", "customer_id", "status", "region_name",
+            F.year("order_date").alias("order_year"), F.quarter("order_date").alias("order_quarter"),
+        )
     )
     product_category = products.select("product_id", "category_id").join(lookups.categories(codes), "category_id", "inner")
-    lines = (
-        recent.join(items.select("order_id", "product_id", "quantity", "unit_price"), "order_id", "inner")
+    sold = (
+        items.select("order_id", "product_id", "quantity", "unit_price")
         .join(hashed(product_category), "product_id", "inner")
+        .select("order_id", "category_name", "quantity", "unit_price")
     )
+    lines = recent.repartition(tasks, "order_id").join(sold.repartition(tasks, "order_id"), "order_id", "inner")
+    cell = ["region_name", "category_name", "order_year", "order_quarter"]
     price = F.col("unit_price")
-    grouped = lines.groupBy(
-        "region_name",
-        "category_name",
-        F.year("order_date").alias("order_year"),
-        F.quarter("order_date").alias("order_quarter"),
-    ).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("quantity").cast("bigint").alias("total_units_sold"),
+    sums = ["total_orders", "total_units_sold", "total_sales", "_price_sum", "_price_n", "shipped_orders", "cancelled_orders"]
+    extremes = [F.max("max_unit_price").alias("max_unit_price"), F.min("min_unit_price").alias("min_unit_price")]
+    per_order = lines.groupBy("order_id", *cell).agg(
+        F.collect_set("customer_id").alias("_customers"),
+        F.sum("quantity").alias("total_units_sold"),
         F.sum(price * F.col("quantity")).alias("total_sales"),
         F.sum(price).alias("_price_sum"),
         F.count(price).alias("_price_n"),
         F.max(price).alias("max_unit_price"),
         F.min(price).alias("min_unit_price"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         F.count_if(F.col("status") == "Shipped").alias("shipped_orders"),
         F.count_if(F.col("status") == "Cancelled").alias("cancelled_orders"),
+    ).withColumn("total_orders", F.lit(1).cast("bigint"))
+    # An order whose versions name several customers counts for each of them, but its sums only once.
+    per_customer = (
+        per_order.select("*", F.posexplode("_customers").alias("_place", "customer_id"))
+        .select(*cell, "customer_id", *[F.when(F.col("_place") == 0, F.col(c)).alias(c) for c in sums], "max_unit_price", "min_unit_price")
+        .repartition(tasks, *cell, "customer_id")
+        .groupBy(*cell, "customer_id")
+        .agg(*[F.sum(c).alias(c) for c in sums], *extremes)
     )
+    grouped = per_customer.groupBy(*cell).agg(*[F.sum(c).alias(c) for c in sums], *extremes, F.count(F.lit(1)).alias("unique_customers"))
     return (
         grouped.where(F.col("total_sales") > F.lit(min_sales))
         .select(
@@ -104,7 +120,7 @@ def regional_category_sales(
             "total_orders",
             "total_units_sold",
             F.col("total_sales").cast("decimal(38,2)").alias("total_sales"),
-            round_ratio(F.col("_price_sum"), F.col("_price_n"), 1, 6).cast("decimal(22,6)").alias("avg_unit_price"),
+            round_ratio(F.col("_price_sum").cast("decimal(28,2)"), F.col("_price_n"), 1, 6).cast("decimal(22,6)").alias("avg_unit_price"),
             "max_unit_price",
             "min_unit_price",
             "unique_customers",

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bizmarts.operators.joins import tasks_for
 from bizmarts.plans import customers as C
 from bizmarts.plans import inventory as I
 from bizmarts.plans import models as M
@@ -122,3 +123,15 @@ def test_lines_of_a_frequent_product_are_not_sorted_for_the_product_join(spark):
 def test_sales_forecast_sums_the_lines_once(spark):
     text = plan_text(M.sales_forecast_by_region_category(O.enriched_lines(spark, sf_dir()), as_of="2026-06-30"))
     assert "order_items" not in text
+
+
+def test_tasks_grow_with_the_rows_of_a_table(spark):
+    assert tasks_for(spark.range(100_000), 100) == 1000
+    assert tasks_for(spark.range(0)) == spark.sparkContext.defaultParallelism
+
+
+def test_regional_sales_count_orders_and_customers_in_tasks_by_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(S, "tasks_for", lambda table: 301)
+    text = plan_text(_reports(spark)["regional"])
+    assert "Expand" not in text
+    assert text.count("301), REPARTITION_BY_NUM") == 3

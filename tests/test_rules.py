@@ -68,6 +68,13 @@ def test_shipped_counts_lines_not_orders(spark):
     assert (rows[0].total_orders, rows[0].shipped_orders, rows[0].cancelled_orders) == (1, 2, 0)
 
 
+def test_order_with_versions_of_two_customers_counts_once(spark):
+    orders = [(1, 7, 1, D(2001, 2, 1), "Pending"), (1, 8, 1, D(2001, 2, 1), "Shipped"), (2, 8, 1, D(2001, 2, 2), "Shipped")]
+    row = _sales(spark, orders, [(1, 100, 1, M("30000.00")), (2, 100, 2, M("100.00"))], customers=(7, 8))[0]
+    assert (row.total_orders, row.unique_customers, row.total_units_sold, row.shipped_orders) == (2, 2, 4, 2)
+    assert row.total_sales == M("60200.00") and row.avg_unit_price == M("20033.333333")
+
+
 def test_average_price_is_not_weighted(spark):
     rows = _sales(spark, [(1, 7, 1, D(2001, 2, 1), "Shipped")], [(1, 100, 1, M("100.00")), (1, 100, 99, M("1000.00"))])
     assert rows[0].avg_unit_price == M("550.000000") and rows[0].total_sales == M("99100.00")
