@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizmarts.functions.sql_text import ORDER_LINES_ENRICHED_SQL
-from bizmarts.operators.joins import hashed
+from bizmarts.operators.joins import hashed, tasks_for
 from bizmarts.operators.running import totals_before
 from bizmarts.plans.orders import ITEM_COLUMNS, enriched_lines
 from bizmarts.sources import load_table
@@ -82,15 +82,12 @@ def sales_change_drivers(lines: DataFrame) -> DataFrame:
     yearly = sold.groupBy("category_name", "product_id", F.year("order_date").alias("sales_year")).agg(
         F.sum("line_amount").alias("sales"), F.sum("quantity").alias("units")
     )
-    none = F.lit(None)
     # Each year's figures are used twice: as this year's, and as those before the next year.
-    paired = yearly.select("category_name", "product_id", "sales_year", "sales", "units", none.alias("old_sales"), none.alias("old_units")).unionByName(
-        yearly.select(
-            "category_name", "product_id", (F.col("sales_year") + 1).alias("sales_year"),
-            none.alias("sales"), none.alias("units"), F.col("sales").alias("old_sales"), F.col("units").alias("old_units"),
-        )
+    used = yearly.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+    product = used.groupBy("category_name", "product_id", (F.col("sales_year") + F.col("_later")).alias("sales_year")).agg(
+        *[F.max(F.when(F.col("_later") == 0, F.col(c))).alias(c) for c in ("sales", "units")],
+        *[F.max(F.when(F.col("_later") == 1, F.col(c))).alias(f"old_{c}") for c in ("sales", "units")],
     )
-    product = paired.groupBy("category_name", "product_id", "sales_year").agg(*[F.max(c).alias(c) for c in ("sales", "units", "old_sales", "old_units")])
     comparable = F.coalesce((F.col("units") > 0) & (F.col("old_units") > 0), F.lit(False))
     price, old_price = (F.col(s).cast("double") / F.col(u) for s, u in (("sales", "units"), ("old_sales", "old_units")))
     change = F.coalesce("sales", F.lit(0)) - F.coalesce("old_sales", F.lit(0))
@@ -132,4 +129,5 @@ def mispriced_order_lines_job(spark: SparkSession, tables_dir: str, factor: int
 
 
 def sales_change_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_change_drivers(enriched_lines(spark, tables_dir))
+    tasks = tasks_for(load_table(spark, tables_dir, "order_items", ITEM_COLUMNS))
+    return sales_change_drivers(enriched_lines(spark, tables_dir, tasks=tasks))

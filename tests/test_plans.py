@@ -10,6 +10,7 @@ from bizmarts.plans import models as M
 from bizmarts.plans import orders as O
 from bizmarts.plans import projects as P
 from bizmarts.plans import sales as S
+from bizmarts.plans import pricing
 from bizmarts.plans import workforce as W
 from bizmarts.sources import load_table
 from table_data import sf_dir
@@ -135,3 +136,10 @@ def test_regional_sales_count_orders_and_customers_in_tasks_by_the_number_of_lin
     text = plan_text(_reports(spark)["regional"])
     assert "Expand" not in text
     assert text.count("301), REPARTITION_BY_NUM") == 3
+
+
+def test_sales_change_drivers_sum_up_products_in_tasks_by_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(pricing, "tasks_for", lambda table: 301)
+    text = plan_text(pricing.sales_change_drivers_job(spark, sf_dir()))
+    assert "Union" not in text
+    assert text.count("301), REPARTITION_BY_NUM") == 2
