@@ -265,9 +265,10 @@ def _rows_between(rarest: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``rarest`` (one per class and rare shingle) whose shingle several components hold.
 
     ``at`` is the shingle's place in its set, ``held`` the number of its rows, ``largest`` the component
-    with most of them and ``hub`` a class of that component.
+    with most of them and ``hub`` a class of that component.  The rows are dealt out by shingle once,
+    for both sums and the join, since every further shuffle of them takes as much disk again.
     """
-    rows = rarest.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    rows = rarest.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key")).repartition("shingle")
     parts = rows.groupBy("shingle", "component").agg(F.count("at").alias("part"), F.min(F.struct("at", "n", "set_key")).alias("first"))
     most = F.max(F.struct("part", "component", "first")).alias("most")
     several = parts.groupBy("shingle").agg(most, F.sum("part").alias("held"), F.count("part").alias("components")).where("components > 1")

@@ -16,7 +16,7 @@ from bizmarts.llm import chat
 from bizmarts.llm.byte_pairs import BytePairCoder, encode_texts, read_vocabulary
 from bizmarts.llm.components import Forest, connected_components
 from bizmarts.llm.decontamination import leaked_items
-from bizmarts.llm.near_duplicates import near_duplicate_groups
+from bizmarts.llm.near_duplicates import _rows_between, near_duplicate_groups
 from bizmarts.llm.shards import assign_shards
 from bizmarts.llm.vector_links import vector_groups
 
@@ -195,3 +195,13 @@ def test_tokens_equal_the_library(spark):
     docs = spark.createDataFrame([(1, None), (2, "the cat")], "doc_id bigint, text string")
     rows = {r.doc_id: r.token_ids for r in encode_texts(docs, definition).collect()}
     assert rows == {1: [], 2: library.encode("the cat").ids}
+
+
+def test_shared_shingles_are_shuffled_once(spark):
+    rarest = spark.createDataFrame([(i, 9, i % 3, i % 40) for i in range(200)], "set_key bigint, n bigint, at int, shingle bigint")
+    groups = spark.createDataFrame([(i, i % 7) for i in range(0, 200, 2)], "set_key bigint, component bigint")
+    rows = _rows_between(rarest, groups)
+    assert rows.count() == len(rows.collect()) == 200
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_shingle = [line for line in final.splitlines() if "Exchange hashpartitioning(shingle" in line and "ReusedExchange" not in line]
+    assert len(by_shingle) == 1 and "ReusedExchange" in final, final
