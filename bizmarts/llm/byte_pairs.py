@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 from bizmarts.llm.columns import with_text_columns
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-#: Words whose ids a worker keeps at hand; when there are more, it starts anew.
-KEPT_WORDS = 500_000
+#: Words whose ids a worker keeps at hand; when there are more, it starts anew.  A worker that later does other
+#: work still holds them, so they take a few megabytes only.
+KEPT_WORDS = 50_000
 
 
 def _byte_of_letter() -> dict[str, int]:

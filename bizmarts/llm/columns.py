@@ -50,6 +50,10 @@ def with_text_columns(
                 made = [a if isinstance(a, pa.Array) and a.type == t else pa.array(a, type=t) for a, t in zip(function(texts), types)]
                 carried = batch.slice(start, len(texts)).columns[: len(kept)]
                 yield pa.RecordBatch.from_arrays([*carried, *made], names=schema.names)
+                del texts, made, carried
+            del batch
+        # The worker process stays for later tasks, and would keep what Arrow no longer uses.
+        pa.default_memory_pool().release_unused()
 
     back = [F.col(f"k{i}").alias(c) for i, c in enumerate(kept)] + [F.col(f"n{i}").alias(f.name) for i, f in enumerate(fields.fields)]
     return inner.mapInArrow(run, schema).select(*back)

@@ -205,3 +205,10 @@ def test_shared_shingles_are_shuffled_once(spark):
     final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     by_shingle = [line for line in final.splitlines() if "Exchange hashpartitioning(shingle" in line and "ReusedExchange" not in line]
     assert len(by_shingle) == 1 and "ReusedExchange" in final, final
+
+
+def test_the_encoder_keeps_few_words():
+    coder = BytePairCoder(read_vocabulary())
+    for start in range(0, 120_000, 1000):
+        coder.encode(" ".join(f"{n:x}q" for n in range(start, start + 1000)))
+    assert len(coder.words) <= 50_000
