@@ -9,7 +9,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizmarts.operators.joins import hashed
+from bizmarts.operators.joins import hashed, tasks_for
 from bizmarts.plans.orders import ORDER_COLUMNS, current_orders_model
 from bizmarts.sources import load_table
 from bizmarts.sources.storage import checkpoint_root
@@ -25,24 +25,34 @@ def products_bought_together(items: DataFrame, min_orders: int = 5, part_size: i
     one, and ``lift`` how many times that is above the other's share of all orders.
 
     Products in fewer than ``min_orders`` orders cannot be in such a pair, so they
-    are dropped before anything is paired.  Each pair is counted once, partly before the
-    shuffle, and only the result holds it in both directions.  A basket of more
+    are dropped before anything is paired.  Each pair is counted once, and only the
+    result holds it in both directions.  A basket of more
     than ``part_size`` products is cut into parts, and every two parts meet in
     a place of their own, so that one huge order does not hold up a task.
+
+    Baskets and pairs are dealt out to as many tasks as the number of lines asks for
+    before they are grouped, so no task keeps ever more of them as the table grows.
+    Joins by product only let the rows pass, however many orders hold the same one.
     """
-    baskets = items.where((F.col("quantity") > 0) & F.col("product_id").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "product_id").distinct()
+    tasks = tasks_for(items)
+    lines = items.where((F.col("quantity") > 0) & F.col("product_id").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "product_id")
+    baskets = lines.repartition(tasks, "order_id").distinct()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets")).where(F.col("_baskets") >= min_orders)
-    frequent = baskets.join(hashed(sold.select("product_id")), "product_id", "left_semi")
+    frequent = baskets.join(hashed(sold.select("product_id")), "product_id", "left_semi").repartition(tasks, "order_id")
     parts = frequent.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("_parts"), F.count(F.lit(1)).alias("_size"))
     dealt = frequent.join(parts.where("_size > 1"), "order_id").select(
         "order_id", "product_id", "_parts", F.pmod(F.xxhash64("product_id"), "_parts").cast("int").alias("_part")
     )
     every = F.sequence(F.lit(0), F.col("_parts") - 1)
+    place = ["order_id", "_left", "_right"]
     left = dealt.select("order_id", "product_id", F.col("_part").alias("_left"), F.explode(every).alias("_right"))
     right = dealt.select("order_id", F.col("product_id").alias("other_product_id"), F.col("_part").alias("_right"), F.explode(every).alias("_left"))
     together = (
-        left.join(right, ["order_id", "_left", "_right"])
+        left.repartition(tasks, *place)
+        .join(right.repartition(tasks, *place), place)
         .where(F.col("product_id") < F.col("other_product_id"))
+        .select("product_id", "other_product_id")
+        .repartition(tasks, "product_id", "other_product_id")
         .groupBy("product_id", "other_product_id")
         .agg(F.count(F.lit(1)).alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)
@@ -51,7 +61,7 @@ def products_bought_together(items: DataFrame, min_orders: int = 5, part_size: i
     both = together.select(turned.alias("_pair"), "orders_together").select("_pair.*", "orders_together")
     others = sold.select(F.col("product_id").alias("other_product_id"), F.col("_baskets").alias("_other_baskets"))
     baskets_in_all = baskets.agg(F.count_distinct("order_id").alias("_all"))
-    joined = both.join(sold, "product_id").join(others, "other_product_id").crossJoin(F.broadcast(baskets_in_all))
+    joined = both.join(hashed(sold), "product_id").join(hashed(others), "other_product_id").crossJoin(F.broadcast(baskets_in_all))
     return joined.select(
         "product_id",
         "other_product_id",

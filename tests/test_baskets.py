@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ from bizmarts.plans import baskets as B
 from bizmarts.plans import recommendations as R
 from compare import assert_same_rows
 from table_data import sf_dir
+from test_plans import plan_text
 
 ORDERS = "order_id bigint, customer_id bigint, region_id bigint, order_date date, status string, updated_at timestamp"
 ITEMS = "order_id bigint, line_number int, product_id bigint, quantity int"
@@ -118,3 +120,11 @@ def test_recommendations_end_when_nothing_is_left(spark):
     products = spark.createDataFrame([(1, True), (2, True), (3, True), (4, None)], "product_id bigint, active boolean")
     rows = R.product_recommendations(spark.createDataFrame(orders, ORDERS), spark.createDataFrame(items, ITEMS), products, as_of="2024-02-01").collect()
     assert sorted(map(tuple, rows)) == [(1, 1, 3), (2, 1, 1), (2, 2, 2)]
+
+
+def test_baskets_and_pairs_are_grouped_in_tasks_by_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(B, "tasks_for", lambda table: 301)
+    text = plan_text(B.products_bought_together_job(spark, sf_dir()))
+    assert "SortMergeJoin [product_id" not in text
+    for keys in ("order_id#", "order_id#.*_left#.*_right#", "product_id#.*other_product_id#"):
+        assert re.search(rf"hashpartitioning\({keys}[^()]*301\), REPARTITION_BY_NUM", text), keys
